@@ -10,3 +10,14 @@ Layers:
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+try:
+    # Ship this package's Python helpers (UDF bodies, grouped-map functions) with the tasks, so
+    # executors need no installed copy of the package.
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
