@@ -254,3 +254,57 @@ SELECT 'test_exports' AS table_name, 'test_id' AS column_name, COUNT(*) - COUNT(
 UNION ALL
 SELECT 'qa_candidates', 'qa_id', COUNT(qa_id) - COUNT(DISTINCT qa_id) FROM qa_candidates
 """
+
+
+def candidate_near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fuzzy.near_duplicate_groups(_cands(spark, tables_dir), FUZZY_THRESHOLD)
+
+
+def write_final_qa(final_qa: DataFrame, path: str) -> None:
+    """Write the final new QA set as spreadsheet-ready CSV, replacing any previous output."""
+    from qalens.sources.csv_files import write_csv
+
+    write_csv(final_qa, path, mode="overwrite")
+
+
+def write_review_queue(queue: DataFrame, path: str) -> None:
+    """Write the review queue once: the job fails, writing nothing, if ``path`` exists."""
+    from qalens.sources.csv_files import write_csv
+
+    write_csv(queue, path, mode="errorifexists")
+
+
+def review_queue(candidates: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Fuzzy candidates with empty verdict columns for a reviewer to fill in."""
+    return fuzzy.fuzzy_best_match(candidates, corpus, FUZZY_THRESHOLD).withColumns(
+        {"review_result": F.lit(""), "review_note": F.lit("")})
+
+
+FINAL_QA_SCHEMA_DDL = (
+    "row_no bigint, qa_id string, source_type string, source_id string, question_raw string, answer_raw string, "
+    "answer_clean string, confirm_status string, answer_final string, note string, question_norm string, "
+    "existing_duplicate boolean, question_soft string"
+)
+
+
+def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the final new QA set to a fresh folder in the shared scratch area and read it back."""
+    from pyspark.sql import types as T
+
+    from qalens.session import fresh_path
+    from qalens.sources.csv_files import read_csv
+
+    target = fresh_path(spark, "final-qa-csv")
+    write_final_qa(curate_new_qa(spark, tables_dir), target)
+    return read_csv(spark, target, T._parse_datatype_string(FINAL_QA_SCHEMA_DDL))
+
+
+def export_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the review queue to a fresh folder (write-once) and read it back."""
+    from qalens.schemas import FUZZY_REVIEW
+    from qalens.session import fresh_path
+    from qalens.sources.csv_files import read_csv
+
+    target = fresh_path(spark, "review-queue")
+    write_review_queue(review_queue(_cands(spark, tables_dir), _corpus(spark, tables_dir)), target)
+    return read_csv(spark, target, FUZZY_REVIEW)

@@ -136,7 +136,7 @@ def profile_test_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = F.col
     shape = profile.table_shape(e).select(
         F.lit("shape").alias("section"), F.lit("n_rows").alias("item"), s("n_rows").cast("string").alias("value")
-    ).unionByName(profile.table_shape(e).select(F.lit("shape"), F.lit("columns"), F.array_join("columns", ",")))
+    ).union(profile.table_shape(e).select(F.lit("shape"), F.lit("columns"), F.array_join("columns", ",")))
     nn = profile.non_null_counts(e).select(F.lit("non_null"), "column_name", s("n").cast("string"))
     nulls = profile.null_counts([("test_exports", e, ["question"])]).select(F.lit("null"), "column_name", s("null_count").cast("string"))
     vc = value_counts(spark, tables_dir).select(F.concat(F.lit("value:"), "profile"), F.coalesce("value", F.lit("<NULL>")), s("n").cast("string"))
