@@ -55,7 +55,8 @@ def append_new_tests(spark: SparkSession, exports: DataFrame, target: str) -> Lo
     stored = stored_or_empty(spark, target)
     before = stored.count()
     validate(exports, stored)
-    kept = materialize(loading.dedup_keep_first(exports))
+    kept = loading.dedup_keep_first(exports)
+    # Exactly the rows to append, computed before the write changes the stored table.
     new_rows = materialize(loading.as_stored_rows(loading.new_rows_only(kept, stored)))
     rows_read = exports.count()
     candidates = kept.count()

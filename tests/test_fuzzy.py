@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from qalens.operators import dedup, fuzzy
 from qalens.sources.tables import read_table
-from tests import reference_scoring as R
+from tests import plain_scoring as R
 from tests.helpers import tables_dir
 
 CAND = "row_no long, qa_id string, question_raw string"

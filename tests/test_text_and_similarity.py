@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from qalens.functions.similarity import lcs_length_py, pair_score_py, round_score, similarity_score, token_set
 from qalens.functions.text import soft_text, strict_key, trimmed_or_empty
-from tests import reference_scoring as R
+from tests import plain_scoring as R
 
 TEXTS = [None, "?!", "Reset  my-Password?", "EPUB 파일이 안 열려요!", "Café_2 (ß)", "​zero width",
          "tab\there\nnew line", "a b　c", "emoji 😀 ok", "ＡＢＣ full width", "", "   "]
