@@ -308,3 +308,77 @@ def export_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = fresh_path(spark, "review-queue")
     write_review_queue(review_queue(_cands(spark, tables_dir), _corpus(spark, tables_dir)), target)
     return read_csv(spark, target, FUZZY_REVIEW)
+
+
+# ---------------------------------------------------------------------------------------------
+# End-to-end jobs that write their outputs.
+
+def read_curation_inputs(spark: SparkSession, candidates: str, corpus_2024: str, corpus_2025: str,
+                         verdicts: str | None = None, fmt: str = "parquet"):
+    """Read the curation inputs with declared string schemas; verdicts are optional."""
+    from qalens.schemas import QA_CANDIDATES, QA_EXISTING_2024, QA_EXISTING_2025, REVIEW_VERDICTS
+    from qalens.sources.csv_files import read_csv
+
+    def read(path, schema):
+        return read_csv(spark, path, schema) if fmt == "csv" else spark.read.schema(schema).parquet(path)
+
+    v = read(verdicts, REVIEW_VERDICTS) if verdicts else None
+    return (read(candidates, QA_CANDIDATES), read(corpus_2024, QA_EXISTING_2024),
+            read(corpus_2025, QA_EXISTING_2025), v)
+
+
+def run_curation(spark: SparkSession, candidates: DataFrame, corpus_2024: DataFrame, corpus_2025: DataFrame,
+                 verdicts: DataFrame | None, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Curate, write ``<out_dir>/final`` (replacing the previous output) and ``<out_dir>/funnel``.
+
+    Returns (final set as written, funnel row). Verdicts are optional; this job never writes a
+    review queue, so it cannot overwrite verdicts a person is filling in.
+    """
+    from qalens.sources.csv_files import read_csv
+    from qalens.sources.csv_files import write_csv
+
+    corpus = dedup.union_corpora(corpus_2024, corpus_2025)
+    final = dedup.curate(candidates, corpus, verdicts)
+    write_final_qa(final, f"{out_dir}/final")
+    report = funnel(candidates, corpus, verdicts, fuzzy.fuzzy_best_match(candidates, corpus, FUZZY_THRESHOLD))
+    write_csv(report, f"{out_dir}/funnel", mode="overwrite")
+    from pyspark.sql import types as T
+
+    written = read_csv(spark, f"{out_dir}/final", T._parse_datatype_string(FINAL_QA_SCHEMA_DDL))
+    return written, report
+
+
+class BlankQuestions(ValueError):
+    """Some final rows have an empty question after trimming; nothing was written."""
+
+
+def run_finalize(spark: SparkSession, final_qa: DataFrame, out_dir: str) -> DataFrame:
+    """Gate, then write the managed all/ready/pending sets and the audits under ``out_dir``.
+
+    The gate (no question empty after trimming) runs before any write. Audits: null counts of
+    the required columns (before filling), rows with a repeated qa_id (NULL ids included) and
+    ready rows without qa_id. Returns the readiness counts.
+    """
+    from qalens.sources.csv_files import write_csv
+
+    blank = checks.non_blank(final_qa).limit(1).count()
+    if blank:
+        raise BlankQuestions("final QA rows with an empty trimmed question; nothing written")
+    from qalens.session import materialize
+
+    managed = materialize(finalize(final_qa))
+    sets = {
+        "all": managed,
+        "ready": managed.where(F.col("is_ready")),
+        "pending": managed.where(~F.col("is_ready")),
+    }
+    for name, df in sets.items():
+        write_csv(df.drop("is_ready"), f"{out_dir}/{name}", mode="overwrite")
+    audits = {
+        "null_counts": profile.null_counts([("final_qa", final_qa, ["qa_id", "question_raw", "answer_clean"])]),
+        "duplicate_ids": profile.key_duplicates(final_qa, ["qa_id"]).select("row_no", "qa_id", "source_id", "question_raw"),
+        "answered_without_id": answered_without_id(final_qa),
+    }
+    for name, df in audits.items():
+        write_csv(df, f"{out_dir}/audits/{name}", mode="overwrite")
+    return _readiness(final_qa)
