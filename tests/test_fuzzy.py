@@ -78,6 +78,22 @@ def test_approximate_rows_are_real_matches(spark):
         assert R.score(next(q for q in [g.new_question]), g.matched_question) >= 85.0
 
 
+def test_approximate_recall_and_scores_on_the_larger_table(spark):
+    d = tables_dir("sf0.1")
+    cands = read_table(spark, d, "qa_candidates")
+    corpus = dedup.union_corpora(read_table(spark, d, "qa_existing_2024"), read_table(spark, d, "qa_existing_2025"))
+    exact = {r.row_no: r for r in fuzzy.fuzzy_best_match(cands, corpus).collect()}
+    approx = {r.row_no: r for r in fuzzy.fuzzy_best_match(cands, corpus, max_prefix=2).collect()}
+    assert exact and set(approx) <= set(exact)
+    found = [k for k in exact if k in approx]
+    assert len(found) >= 0.95 * len(exact)
+    same = [k for k in found if abs(approx[k].similarity - exact[k].similarity) < 1e-9]
+    assert len(same) >= 0.95 * len(found)
+    for g in approx.values():
+        assert abs(round(R.score(g.new_question, g.matched_question), 1) - g.similarity) < 0.051
+        assert g.similarity >= 85.0
+
+
 def test_near_duplicate_groups_equal_union_find(spark):
     # made-up candidates forming chains of near copies
     rows = [(1, None, "reset my password now"), (2, None, "reset my password today"),
