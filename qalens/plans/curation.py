@@ -11,6 +11,7 @@ from qalens.functions.similarity import round_score, similarity_score, token_set
 from qalens.functions.text import soft_text, strict_key, trimmed_or_empty
 from qalens.operators import checks, dedup, fuzzy, profile
 from qalens.operators.curation import answered_without_id, finalize, funnel, readiness_counts as _readiness
+from qalens.operators.reports import sorted_report
 from qalens.sources.tables import read_table
 
 FUZZY_THRESHOLD = 85.0
@@ -376,7 +377,9 @@ def run_finalize(spark: SparkSession, final_qa: DataFrame, out_dir: str) -> Data
         write_csv(df.drop("is_ready"), f"{out_dir}/{name}", mode="overwrite")
     audits = {
         "null_counts": profile.null_counts([("final_qa", final_qa, ["qa_id", "question_raw", "answer_clean"])]),
-        "duplicate_ids": profile.key_duplicates(final_qa, ["qa_id"]).select("row_no", "qa_id", "source_id", "question_raw"),
+        "duplicate_ids": sorted_report(
+            profile.key_duplicates(final_qa, ["qa_id"]).select("row_no", "qa_id", "source_id", "question_raw"),
+            ["qa_id", "row_no"]),
         "answered_without_id": answered_without_id(final_qa),
     }
     for name, df in audits.items():

@@ -81,3 +81,16 @@ def test_score_is_symmetric_and_order_free(spark):
     s = [r[0] for r in df.select(similarity_score(token_set(soft_text("a")), token_set(soft_text("b")))).collect()]
     assert s[0] == s[1]
     assert df.select(F.array_join(token_set(soft_text("a")), " ")).first()[0] == "a b"
+
+
+def test_sorted_report_places_nulls_like_sql(spark):
+    from qalens.operators.reports import sorted_report
+
+    rows = [("B202607", None, 3), (None, "PASS", 5), ("B202607", "FAIL", 5), ("B202606", "PASS", None),
+            ("B202607", "FAIL", 7), ("B202607", "PASS", 1)]
+    df = spark.createDataFrame(rows, "batch_id string, evaluation string, cnt int")
+    got = [tuple(r) for r in sorted_report(df, ["batch_id", ("cnt", "desc"), "evaluation"]).collect()]
+    assert got == [("B202606", "PASS", None), ("B202607", "FAIL", 7), ("B202607", "FAIL", 5),
+                   ("B202607", None, 3), ("B202607", "PASS", 1), (None, "PASS", 5)]
+    with pytest.raises(ValueError):
+        sorted_report(df, [("cnt", "down")])
