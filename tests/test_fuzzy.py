@@ -75,7 +75,7 @@ def test_approximate_rows_are_real_matches(spark):
                       read_table(spark, d, "qa_existing_2025"), max_prefix=2)
     assert set(got) <= set(exp)
     for k, g in got.items():
-        assert R.score(next(q for q in [g.new_question]), g.matched_question) >= 85.0
+        assert R.score(g.new_question, g.matched_question) >= 85.0
 
 
 def test_approximate_recall_and_scores_on_the_larger_table(spark):

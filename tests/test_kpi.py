@@ -1,4 +1,4 @@
-"""KPI reports: golden published batches, edge cases and the reference SQL on the sample tables."""
+"""KPI reports: known batch figures, edge cases and the equivalent SQL on the sample tables."""
 
 import pytest
 
@@ -34,7 +34,7 @@ def golden(spark):
     ])
 
 
-def test_summary_reproduces_published_batches(spark):
+def test_summary_reproduces_known_batches(spark):
     rows = {r.batch_id: r for r in kpi.summary(golden(spark)).collect()}
     a, b = rows["B202607"], rows["B202608"]
     assert (a.total_count, a.answered_count, a.no_match_count, a.pass_count, a.fail_count, a.review_count) == (

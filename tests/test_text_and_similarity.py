@@ -20,7 +20,7 @@ def test_keys_match_plain_python(spark):
         assert r.s.replace(" ", "") == r.k
 
 
-def test_published_key_examples(spark):
+def test_known_key_examples(spark):
     df = spark.createDataFrame([("Reset  my-Password?",), ("EPUB 파일이 안 열려요!",), ("Café_2 (ß)",)], "q string")
     rows = df.select(strict_key("q"), soft_text("q")).collect()
     assert [tuple(r) for r in rows] == [
@@ -45,7 +45,7 @@ SCORE_CASES = [
 
 
 @pytest.mark.parametrize("a,b,expected", SCORE_CASES)
-def test_published_scores(spark, a, b, expected):
+def test_known_scores(spark, a, b, expected):
     df = spark.createDataFrame([(a, b)], "a string, b string")
     s = df.select(round_score(similarity_score(token_set(soft_text("a")), token_set(soft_text("b"))))).first()[0]
     assert s == expected
