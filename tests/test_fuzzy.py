@@ -118,3 +118,15 @@ def test_near_duplicate_groups_equal_union_find(spark):
         comps.setdefault(find(n), []).append(n)
     exp = {n: (min(c), len(c)) for c in comps.values() if len(c) >= 2 for n in c}
     assert got == exp
+
+
+def test_length_bands_of_compatible_lengths_are_adjacent(spark):
+    # every length pair (Lt, Lc) with 1 <= Lt, Lc <= 300
+    pairs = spark.range(300 * 300).select((F.floor(F.col("id") / 300).cast("int") + 1).alias("Lt"),
+                                          ((F.col("id") % 300).cast("int") + 1).alias("Lc"))
+    for t in (50.0, 60.0, 85.0, 90.0, 99.0, 100.0):
+        lo, hi = F.least("Lt", "Lc"), F.greatest("Lt", "Lc")
+        compatible = pairs.where(lo * F.lit(200.0 - t) >= F.lit(t) * hi - fuzzy.EPS)
+        gap = F.abs(fuzzy._length_band("Lt", t) - fuzzy._length_band("Lc", t))
+        assert compatible.where(gap > 1).count() == 0
+        assert compatible.count() > 0
