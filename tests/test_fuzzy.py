@@ -130,3 +130,22 @@ def test_length_bands_of_compatible_lengths_are_adjacent(spark):
         gap = F.abs(fuzzy._length_band("Lt", t) - fuzzy._length_band("Lc", t))
         assert compatible.where(gap > 1).count() == 0
         assert compatible.count() > 0
+
+
+def test_jvm_prefilter_keeps_every_pair_that_reaches_the_threshold(spark):
+    # made-up questions: near copies, reordered words, subsets, other scripts, punctuation only
+    texts = ["reset my password", "reset my passwords", "how do i reset my password", "password reset",
+             "reset password now please", "my password reset fails", "refund policy", "refund policies",
+             "what is the refund policy", "shipping time to busan", "shipping times to busan",
+             "비밀번호를 변경하려면", "비밀번호 변경하려면요", "비밀번호를 바꾸려면", "EPUB 파일이 안 열려요",
+             "epub 파일 안 열림", "Café_2 (ß)", "cafe 2 ss", "abcdefghijklmnopqrst", "abcdefghijklmnopqxyz",
+             "a b c d e f", "f e d c b a x", "?!", "x", "xy yx", "the the the"]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    sets = fuzzy.token_sets(spark.createDataFrame(rows, "i int, question_raw string"), "question_raw")
+    sets = sets.where("L > 0").select("i", "j").collect()
+    pairs = [(a.j, b.j, R.score(texts[a.i], texts[b.i])) for a in sets for b in sets if a.j != b.j]
+    df = spark.createDataFrame(pairs, "jt string, jc string, exact double")
+    for t in (60.0, 85.0, 95.0):
+        missed = df.where((F.col("exact") >= t) & ~fuzzy.may_reach(t)).count()
+        assert missed == 0
+        assert df.where(fuzzy.may_reach(t)).count() < len(pairs)
