@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qalens.llm import mixing, quality_rules, sharding
+from qalens.llm import mixing, near_duplicates, quality_rules, sharding
 from qalens.session import fresh_path
 from qalens.sources.tables import read_table
 
@@ -14,6 +14,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Da
     return quality_rules.keep_good_texts(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.keep_one_of_each_group(docs)
+
+
 def mix_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeat and leave out documents so that every source comes near its share."""
     return mixing.repeat_rows(mixing.mix_sources(docs), docs.columns)
@@ -26,6 +31,7 @@ def shard_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 STAGES = [
     ("quality rules", keep_good_documents),
+    ("near duplicates", drop_near_duplicates),
     ("mixing", mix_documents),
     ("sharding", shard_documents),
 ]
