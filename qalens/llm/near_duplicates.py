@@ -12,15 +12,14 @@ different components are then compared pair by pair. No link between components
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qalens.llm.words import map_slices, mix
+from qalens.llm.words import map_slices, mix, word_hashes
 from qalens.operators.components import connected_components
 from qalens.session import materialize
 from qalens.sources.tables import read_table
@@ -35,27 +34,22 @@ DOCS_PER_BUCKET = 4000
 MIN_BUCKETS = 96
 
 
-class Hashes(dict):
-    """64-bit hash of each word, computed once."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = h = xxhash.xxh3_64_intdigest(word)
-        return h
+#: Odd numbers that tell the places of a word within a shingle apart.
+FACTORS = mix(np.arange(1, SHINGLE + 1)) | np.uint64(1)
 
 
-def shingle_set(text: bytes | None, hashes: Hashes) -> np.ndarray:
+def shingle_set(text: bytes | None) -> np.ndarray:
     """Sorted hashes of the distinct shingles; with fewer words the whole sequence is one."""
-    words = (text or b"").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    h = word_hashes((text or b"").lower())
+    if not len(h):
+        return h
     n = max(1, len(h) - SHINGLE + 1)
     out = np.full(n, min(len(h), SHINGLE), np.uint64)
     for i in range(min(SHINGLE, len(h))):
-        out = mix(out * np.uint64(0x9E3779B97F4A7C15) + h[i : i + n])
-    return np.unique(out)
+        out += h[i : i + n] * FACTORS[i]
+    out = mix(out)
+    out.sort()
+    return out[np.append(True, out[1:] != out[:-1])]
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
@@ -66,13 +60,13 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     or holds too much changes the order of the join, not its result.
     """
 
-    def count(batch: pa.RecordBatch, hashes: Hashes) -> dict:
-        sets = [shingle_set(text, hashes) for text in batch["text"].to_pylist()]
+    def count(batch: pa.RecordBatch) -> dict:
+        sets = [shingle_set(text) for text in batch["text"].to_pylist()]
         shingle, n = np.unique(np.concatenate(sets), return_counts=True)
         often = n > max(3, FREQUENT * len(sets))
         return {"shingle": shingle[often].view(np.int64), "n": n[often]}
 
-    counts = map_slices(docs.select("text"), count, "shingle long, n long", Hashes).groupBy("shingle").agg(F.sum("n").alias("n"))
+    counts = map_slices(docs.select("text"), count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     least = FREQUENT / 2 * docs.count()
     found = counts.where(F.col("n") > least).orderBy("n", "shingle").select("shingle").toArrow()
     return found["shingle"].to_numpy().view(np.uint64)
@@ -83,50 +77,75 @@ class Order:
 
     def __init__(self, frequent: np.ndarray):
         by_hash = np.argsort(frequent)
-        self.frequent, self.rank = frequent[by_hash], by_hash.astype(np.uint64)
+        self.frequent, self.rank = frequent[by_hash], by_hash
 
     def prefix(self, shingles: np.ndarray) -> np.ndarray:
-        need = -(-PERCENT * len(shingles) // 100)
-        place = shingles >> np.uint64(1)
-        if len(self.frequent):
-            at = np.minimum(np.searchsorted(self.frequent, shingles), len(self.frequent) - 1)
-            common = self.frequent[at] == shingles
-            place[common] = np.uint64(1 << 63) + self.rank[at[common]]
-        return shingles[np.argsort(place, kind="stable")[: len(shingles) - need + 1]]
+        """The first n - ceil(t n) + 1 of the sorted ``shingles`` in the common order."""
+        length = len(shingles) + 1 + -PERCENT * len(shingles) // 100
+        if not len(self.frequent):
+            return shingles[:length]
+        at = np.minimum(np.searchsorted(self.frequent, shingles), len(self.frequent) - 1)
+        common = self.frequent[at] == shingles
+        rare = shingles[~common]
+        if len(rare) >= length:
+            return rare[:length]
+        last = at[common]
+        return np.append(rare, self.frequent[last[np.argsort(self.rank[last])]])[:length]
 
 
 def _digest(values: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(values.tobytes()) >> 1
 
 
-def _sets_and_prefixes(docs: DataFrame, order: Order, n_buckets: int) -> DataFrame:
-    """One row for each document and one for each bucket with its share of a slice's prefixes.
+def _sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of about a quarter as many bins, by their last bits.
 
-    Within a slice, each group of documents with equal prefix and size sends its prefix once.
-    Documents: ``doc_id``, ``n``, ``set`` (digest of the set), ``grp`` (digest of prefix and size).
-    Buckets: ``bucket``, ``shingles`` and, for runs of them, ``members`` (group, size, run length).
+    The smaller counts of two sketches add up to at least the number of shared shingles.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(order)
+    bins = 1 << max(3, int(len(shingles)).bit_length() - 3)
+    return np.minimum(np.bincount((shingles & np.uint64(bins - 1)).astype(np.int64), minlength=bins), 255).astype(np.uint8).tobytes()
+
+
+def _most_shared(x: bytes, y: bytes) -> int:
+    """An upper bound of the shingles that two sets share, from their sketches."""
+    x, y = (np.frombuffer(v, np.uint8).astype(np.int64) for v in (x, y))
+    if max(x.max(), y.max()) == 255:  # a full bin may hold more
+        return 1 << 60
+    bins = min(len(x), len(y))
+    return int(np.minimum(x.reshape(-1, bins).sum(axis=0), y.reshape(-1, bins).sum(axis=0)).sum())
+
+
+def _signatures(docs: DataFrame, order: Broadcast) -> DataFrame:
+    """``doc_id``, ``n`` shingles, digest of the ``set``, ``grp`` (digest of prefix and size) and ``sketch``."""
+
+    def sign(batch: pa.RecordBatch) -> dict:
+        sets = [shingle_set(text) for text in batch["text"].to_pylist()]
+        groups = [_group(s, order.value.prefix(s)) if len(s) else None for s in sets]
+        return {"doc_id": batch["doc_id"], "n": list(map(len, sets)), "set": list(map(_digest, sets)), "grp": groups, "sketch": list(map(_sketch, sets))}
 
-    def build(batch: pa.RecordBatch, hashes: Hashes) -> dict:
-        n, sets, groups, prefixes = [], [], [], {}
+    return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), sign, "doc_id long, n long, set long, grp long, sketch binary")
+
+
+def _group(shingles: np.ndarray, prefix: np.ndarray) -> int:
+    return _digest(np.append(prefix, np.uint64(len(shingles))))
+
+
+def _packed_prefixes(docs: DataFrame, order: Broadcast, n_buckets: int) -> DataFrame:
+    """Prefix shingles of every slice of rows, dealt out to buckets and packed into one row for each.
+
+    Within a slice, documents with equal prefix and size send their prefix once. ``members`` says to
+    which groups the ``shingles`` of a row belong, as runs.
+    """
+
+    def pack(batch: pa.RecordBatch) -> dict:
+        prefixes = {}
         for text in batch["text"].to_pylist():
-            shingles = shingle_set(text, hashes)
-            prefix = shared.value.prefix(shingles) if len(shingles) else shingles
-            n.append(len(shingles)), sets.append(_digest(shingles))
-            groups.append(_digest(np.append(prefix, np.uint64(len(shingles)))))
-            if len(shingles):
-                prefixes[groups[-1]] = len(shingles), prefix
-        rows = len(n)
-        buckets, packed, members = _pack(prefixes, n_buckets)
-        none, empty = [None] * rows, [None] * len(buckets)
-        return {
-            "doc_id": pa.concat_arrays([batch["doc_id"], pa.nulls(len(buckets), batch["doc_id"].type)]),
-            "n": n + empty, "set": sets + empty, "grp": groups + empty,
-            "bucket": none + buckets, "shingles": none + packed, "members": none + members,
-        }
-
-    return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), build, "doc_id long, n long, set long, grp long, bucket int, shingles binary, members binary", Hashes)
+            if len(shingles := shingle_set(text)):
+                prefix = order.value.prefix(shingles)
+                prefixes[_group(shingles, prefix)] = len(shingles), prefix
+        return dict(zip(("bucket", "shingles", "members"), _pack(prefixes, n_buckets)))
+
+    return map_slices(docs.select("text"), pack, "bucket int, shingles binary, members binary")
 
 
 MEMBER = np.dtype([("grp", np.int64), ("n", np.int32), ("run", np.int32)])
@@ -172,8 +191,6 @@ def _meetings(packed: DataFrame) -> DataFrame:
 
 def _line_and_star(meetings: DataFrame) -> DataFrame:
     """Pairs of each group with the one before it and the first one under the same shingle, by size."""
-    from pyspark.sql import Window
-
     by_size = Window.partitionBy("shingle").orderBy("n", "grp")
     other = F.array(F.lag(F.struct("grp", "n")).over(by_size), F.first(F.struct("grp", "n")).over(by_size))
     chained = meetings.withColumn("others", other).select(F.col("grp").alias("a"), "n", F.explode("others").alias("other"))
@@ -188,8 +205,27 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) of sets that are similar enough; ``sets`` has ``set`` and ``shingles``."""
+def _plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``) of sets that may be similar enough by their sketches."""
+
+    def may_match(batch: pa.RecordBatch) -> dict:
+        sizes = zip(batch["x"].to_pylist(), batch["y"].to_pylist(), batch["total"].to_pylist())
+        mask = pa.array([(100 + PERCENT) * _most_shared(x, y) >= PERCENT * total for x, y, total in sizes], pa.bool_())
+        return {"a": batch["a"].filter(mask), "b": batch["b"].filter(mask)}
+
+    first = classes.select(F.col("set").alias("a"), F.col("sketch").alias("x"), F.col("n").alias("n_a"))
+    second = classes.select(F.col("set").alias("b"), F.col("sketch").alias("y"), F.col("n").alias("n_b"))
+    both = pairs.join(first, "a").join(second, "b").where(_sizes_fit(F.least("n_a", "n_b"), F.greatest("n_a", "n_b")))
+    return map_slices(both.select("a", "b", "x", "y", (F.col("n_a") + F.col("n_b")).alias("total")), may_match, "a long, b long")
+
+
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``pairs`` of sets that are similar enough, compared on the whole texts of ``docs``."""
+    pairs = materialize(_plausible(pairs, classes))
+
+    def build(batch: pa.RecordBatch) -> dict:
+        sets = [shingle_set(text) for text in batch["text"].to_pylist()]
+        return {"set": [_digest(s) for s in sets], "shingles": [s.tobytes() for s in sets]}
 
     def similar(batch: pa.RecordBatch) -> dict:
         keep = []
@@ -201,21 +237,15 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         mask = pa.array(keep, pa.bool_())
         return {"a": batch["a"].filter(mask), "b": batch["b"].filter(mask)}
 
+    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    wanted = classes.join(wanted, "set", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").withColumn("_text", F.xxhash64("text"))
+    texts = texts.dropDuplicates(["doc_id", "_text"])
+    sets = materialize(map_slices(texts.select("text"), build, "set long, shingles binary"))
     first = sets.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
     second = sets.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
-    return map_slices(pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y"), similar, "a long, b long")
-
-
-def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``set`` and its ``shingles`` for the documents named in ``wanted`` (``doc_id``)."""
-
-    def build(batch: pa.RecordBatch, hashes: Hashes) -> dict:
-        sets = [shingle_set(text, hashes) for text in batch["text"].to_pylist()]
-        return {"set": [_digest(s) for s in sets], "shingles": [s.tobytes() for s in sets]}
-
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = texts.join(wanted.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return map_slices(texts.select("text"), build, "set long, shingles binary", Hashes).dropDuplicates(["set"])
+    return materialize(map_slices(pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y"), similar, "a long, b long"))
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -226,35 +256,32 @@ def link_similar(docs: DataFrame) -> DataFrame:
     lack a ``doc_id`` has a NULL id.
     """
     n_buckets = max(MIN_BUCKETS, docs.count() // DOCS_PER_BUCKET)
-    rows = materialize(_sets_and_prefixes(docs, Order(frequent_shingles(docs)), n_buckets))
-    signed = rows.where("bucket is null").select("doc_id", "n", "set", "grp")
-    classes = materialize(signed.where("n > 0").groupBy("set", "grp").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n")))
-
-    meetings = materialize(_meetings(rows.where("bucket is not null").select("bucket", "shingles", "members")))
-    first = classes.groupBy("grp").agg(F.min("set").alias("set"), F.count("*").alias("sets"))
-    shared = first.where("sets > 1").select("grp")  # groups that hold different sets
-    members = classes.select("grp", "set")
-
-    star = _line_and_star(meetings)
-    star = star.join(first.select(F.col("grp").alias("a"), F.col("set").alias("x")), "a").join(first.select(F.col("grp").alias("b"), F.col("set").alias("y")), "b")
-    within = members.join(first.where("sets > 1").select("grp", F.col("set").alias("x")), "grp")
-    pairs = materialize(_ordered(star.select(F.col("x").alias("a"), F.col("y").alias("b")).unionByName(within.select(F.col("x").alias("a"), F.col("set").alias("b")))))
-
-    met = meetings.select("grp").unionByName(shared).distinct()
-    sets = materialize(_sets_of(docs, classes.join(met, "grp", "left_semi").select("doc_id").distinct()))
-    links = materialize(_verified(pairs, sets))
-    found = connected_components(links)
-
-    # what is still apart: members of the groups under one shingle, by component
-    apart = meetings.select("shingle", "grp", "n").unionByName(classes.join(shared, "grp", "left_semi").select(F.col("grp").alias("shingle"), "grp", "n").distinct())
-    apart = apart.join(members, "grp").join(found.withColumnRenamed("node", "set"), "set", "left")
-    apart = materialize(apart.select("shingle", "n", "set", F.coalesce("component", "set").alias("component")))
-    mixed = apart.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("shingle")
-    apart = apart.join(mixed, "shingle", "left_semi")
-    left, right = (apart.select("shingle", F.col("n").alias(f"n_{s}"), F.col("set").alias(s), F.col("component").alias(f"c_{s}")) for s in "ab")
+    order = docs.sparkSession.sparkContext.broadcast(Order(frequent_shingles(docs)))
+    signed = materialize(_signatures(docs, order))
+    first = (F.first(name).alias(name) for name in ("grp", "n", "sketch"))
+    classes = materialize(signed.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), *first))
+    meetings = materialize(_meetings(_packed_prefixes(docs, order, n_buckets)))
+
+    # a group is one node of the join; its first set stands for it and is paired with its others
+    groups = classes.groupBy("grp").agg(F.min("set").alias("first"), F.count("*").alias("sets"))
+    stars = _line_and_star(meetings)
+    for end in "ab":
+        stars = stars.join(groups.select(F.col("grp").alias(end), F.col("first").alias(f"{end}_set")), end)
+    several = groups.where("sets > 1")
+    within = classes.join(several, "grp").select(F.col("first").alias("a"), F.col("set").alias("b"))
+    pairs = materialize(_ordered(stars.select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).unionByName(within)))
+    found = connected_components(_verified(pairs, classes, docs))
+
+    # compare what is still apart: sets under one shingle, or in one group, in different components
+    met = meetings.select("shingle", "grp").unionByName(several.select(F.col("grp").alias("shingle"), "grp"))
+    met = met.join(classes.select("grp", "set", "n"), "grp").join(found.withColumnRenamed("node", "set"), "set", "left")
+    met = met.select("shingle", "n", "set", F.coalesce("component", "set").alias("component"))
+    split = met.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("shingle")
+    apart = materialize(met.join(split, "shingle", "left_semi"))
+    left, right = (apart.select("shingle", F.col("n").alias(f"n_{end}"), F.col("set").alias(end), F.col("component").alias(f"c_{end}")) for end in "ab")
     across = left.join(right, "shingle").where((F.col("c_a") < F.col("c_b")) & _sizes_fit(F.least("n_a", "n_b"), F.greatest("n_a", "n_b")))
-    rest = materialize(_ordered(across.select("a", "b")).join(pairs, ["a", "b"], "left_anti"))
-    more = materialize(_verified(rest, sets))
+    rest = _ordered(across.select("a", "b")).join(pairs, ["a", "b"], "left_anti")
+    more = _verified(rest, classes, docs)
     if not more.isEmpty():
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
@@ -271,8 +298,6 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     Of repeated rows one stays. Rows without a ``doc_id`` can't be named by a component, so only
     equal texts are dropped among them.
     """
-    from pyspark.sql import Window
-
     kept = link_similar(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
     named = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
     rows = named.unionByName(docs.where("doc_id is null")).withColumn("_text", F.xxhash64("text"))

@@ -80,3 +80,50 @@ def mix(x: np.ndarray) -> np.ndarray:
     x *= np.uint64(0x94D049BB133111EB)
     x ^= x >> np.uint64(31)
     return x
+
+
+#: White space bytes, by value.
+IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_BYTE_VALUES = mix(np.arange(1, 257))
+_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse
+_PIECE = 1 << 20
+
+
+class _Powers:
+    """Powers of _BASE and of its inverse modulo 2**64, as far as texts have needed them."""
+
+    up = down = np.ones(1, np.uint64)
+
+    @classmethod
+    def reach(cls, n: int) -> None:
+        while len(cls.up) < n:
+            for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
+                old = getattr(cls, name)
+                setattr(cls, name, np.append(old, old * np.uint64(pow(base, len(old), 1 << 64))))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word of ``text``, in order, for all words at once.
+
+    The hash is a polynomial in the word's bytes: running totals over the whole text are taken at
+    both ends of a word, and their difference is moved to the place where every word begins.
+    """
+    if len(text) > 2 * _PIECE:  # long texts go in pieces that end at white space
+        out, start = [], 0
+        while start < len(text):
+            end = start + _PIECE
+            while end < len(text) and not IS_SPACE[text[end]]:
+                end += 1
+            out.append(word_hashes(text[start:end]))
+            start = end
+        return np.concatenate(out)
+    b = np.frombuffer(text, np.uint8)
+    space = np.empty(len(b) + 2, bool)
+    space[0] = space[-1] = True
+    np.take(IS_SPACE, b, out=space[1:-1])
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    start, end = edges[::2], edges[1::2]
+    _Powers.reach(len(b) + 1)
+    total = np.zeros(len(b) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[b] * _Powers.up[: len(b)], out=total[1:])
+    return mix((total[end] - total[start]) * _Powers.down[start])
