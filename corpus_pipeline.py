@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qalens.llm import mixing, near_duplicates, quality_rules, sharding
+from qalens.llm import decontamination, mixing, near_duplicates, quality_rules, sharding
 from qalens.session import fresh_path
 from qalens.sources.tables import read_table
 
@@ -19,6 +19,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     return near_duplicates.keep_one_of_each_group(docs)
 
 
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Drop the documents that hold an item of the benchmark."""
+    return decontamination.drop_contaminated(docs, read_table(spark, tables, "benchmark"))
+
+
 def mix_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeat and leave out documents so that every source comes near its share."""
     return mixing.repeat_rows(mixing.mix_sources(docs), docs.columns)
@@ -32,6 +37,7 @@ def shard_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 STAGES = [
     ("quality rules", keep_good_documents),
     ("near duplicates", drop_near_duplicates),
+    ("decontamination", drop_benchmark_passages),
     ("mixing", mix_documents),
     ("sharding", shard_documents),
 ]
