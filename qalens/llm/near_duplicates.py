@@ -190,11 +190,17 @@ def _meetings(packed: DataFrame) -> DataFrame:
 
 
 def _line_and_star(meetings: DataFrame) -> DataFrame:
-    """Pairs of each group with the one before it and the first one under the same shingle, by size."""
-    by_size = Window.partitionBy("shingle").orderBy("n", "grp")
-    other = F.array(F.lag(F.struct("grp", "n")).over(by_size), F.first(F.struct("grp", "n")).over(by_size))
+    """Pairs of each group with the one before it and the first one under the same shingle.
+
+    A quarter of the shingles line groups up by size, the others in one of three shuffled orders. So
+    a large group of near copies, which share many shingles, is linked in several ways.
+    """
+    order = F.pmod("shingle", F.lit(4))
+    line = Window.partitionBy("shingle").orderBy(F.when(order == 0, F.col("n")).otherwise(F.xxhash64(order, "grp")), "grp")
+    other = F.array(F.lag(F.struct("grp", "n")).over(line), F.first(F.struct("grp", "n")).over(line))
     chained = meetings.withColumn("others", other).select(F.col("grp").alias("a"), "n", F.explode("others").alias("other"))
-    return _ordered(chained.where(_sizes_fit(F.col("other.n"), F.col("n"))).select("a", F.col("other.grp").alias("b")))
+    fits = _sizes_fit(F.least("n", "other.n"), F.greatest("n", "other.n"))
+    return _ordered(chained.where(fits).select("a", F.col("other.grp").alias("b")))
 
 
 def _sizes_fit(smaller, larger):
@@ -273,14 +279,18 @@ def link_similar(docs: DataFrame) -> DataFrame:
     found = connected_components(_verified(pairs, classes, docs))
 
     # compare what is still apart: sets under one shingle, or in one group, in different components
-    met = meetings.select("shingle", "grp").unionByName(several.select(F.col("grp").alias("shingle"), "grp"))
+    met = meetings.select("shingle", "grp", F.lit(False).alias("own")).unionByName(several.select(F.col("grp").alias("shingle"), "grp", F.lit(True).alias("own")))
     met = met.join(classes.select("grp", "set", "n"), "grp").join(found.withColumnRenamed("node", "set"), "set", "left")
-    met = met.select("shingle", "n", "set", F.coalesce("component", "set").alias("component"))
+    met = met.select("shingle", "own", "n", "set", F.coalesce("component", "set").alias("component"))
     split = met.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("shingle")
     apart = materialize(met.join(split, "shingle", "left_semi"))
-    left, right = (apart.select("shingle", F.col("n").alias(f"n_{end}"), F.col("set").alias(end), F.col("component").alias(f"c_{end}")) for end in "ab")
-    across = left.join(right, "shingle").where((F.col("c_a") < F.col("c_b")) & _sizes_fit(F.least("n_a", "n_b"), F.greatest("n_a", "n_b")))
-    rest = _ordered(across.select("a", "b")).join(pairs, ["a", "b"], "left_anti")
+    left, right = (apart.select("shingle", "own", F.col("n").alias(f"n_{end}"), F.col("set").alias(end), F.col("component").alias(f"c_{end}")) for end in "ab")
+    across = left.join(right, ["shingle", "own"]).where((F.col("c_a") < F.col("c_b")) & _sizes_fit(F.least("n_a", "n_b"), F.greatest("n_a", "n_b")))
+    # beyond the shingles shared in both prefixes, two sets share at most what follows the prefix that ends first
+    after = F.ceil(F.greatest("n_a", "n_b") * (PERCENT / 100)) - 1
+    enough = F.max("own") | ((F.count("*") + F.first(after)) * (100 + PERCENT) >= PERCENT * F.first(F.col("n_a") + F.col("n_b")))
+    across = across.groupBy("a", "b").agg(enough.alias("enough")).where("enough")
+    rest = _ordered(across).join(pairs, ["a", "b"], "left_anti")
     more = _verified(rest, classes, docs)
     if not more.isEmpty():
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))

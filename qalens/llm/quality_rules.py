@@ -110,7 +110,8 @@ def measure_rules(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[tuple
             seconds.append(time.thread_time() - began)
         return {"rule": list(RULES), "seconds": seconds, "rejected": rejected}
 
-    found = map_slices(docs.select("text").limit(sample_rows), measure, "rule string, seconds double, rejected double")
+    sample = docs.sparkSession.createDataFrame(docs.select("text").take(sample_rows), "text string")
+    found = map_slices(sample, measure, "rule string, seconds double, rejected double")
     total = {row.rule: row for row in found.groupBy("rule").agg({"seconds": "sum", "rejected": "sum"}).collect()}
     return [(name, *(total[name][f"sum({k})"] for k in ("seconds", "rejected"))) if name in total else (name, 0.0, 0.0) for name in RULES]
 
