@@ -62,7 +62,7 @@ def retest_comparison(tests: DataFrame) -> DataFrame:
                     "original_evaluation", "chatbot_result", "original_chatbot_result", change.alias("change"))
 
 
-def retest_chain_roots(tests: DataFrame, max_rounds: int = 64) -> DataFrame:
+def retest_chain_roots(tests: DataFrame) -> DataFrame:
     """Root of every test's retest chain, by pointer jumping (O(log chain length) joins).
 
     Each node points to its stored parent; a node without a stored parent is terminal (the
@@ -85,9 +85,7 @@ def retest_chain_roots(tests: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     state = materialize(state)
     open_count = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if open_count == 0:
-            break
+    while open_count:
         nxt = state.select(F.col("test_id").alias("_t"), F.col("ptr").alias("_p"), F.col("dist").alias("_d"),
                            F.col("done").alias("_done"), F.col("broken").alias("_b"))
         j = state.join(nxt, state["ptr"] == nxt["_t"], "left")

@@ -94,8 +94,8 @@ def fuzzy_best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fuzzy_match_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best match found through the rarest few prefix elements only (fewer candidate pairs)."""
-    return fuzzy.fuzzy_best_match(_cands(spark, tables_dir), _corpus(spark, tables_dir), FUZZY_THRESHOLD, max_prefix=2)
+    """Best matches where a few misses would do; the exact search serves, as no cheaper one bounds its misses."""
+    return fuzzy_best_match(spark, tables_dir)
 
 
 def curate_new_qa(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from qalens.plans import curation
 from qalens.operators import dedup, fuzzy
 from qalens.sources.tables import read_table
 from tests import plain_scoring as R
@@ -11,9 +12,9 @@ CAND = "row_no long, qa_id string, question_raw string"
 CORPUS = "row_no long, question string, answer string, category string"
 
 
-def _check(spark, cands, c24, c25, threshold=85.0, max_prefix=None):
+def _check(spark, cands, c24, c25, threshold=85.0):
     corpus = dedup.union_corpora(c24, c25)
-    got = {r.row_no: r for r in fuzzy.fuzzy_best_match(cands, corpus, threshold, max_prefix).collect()}
+    got = {r.row_no: r for r in fuzzy.fuzzy_best_match(cands, corpus, threshold).collect()}
     flags = dedup.flag_existing(cands, corpus).collect()
     targets = [(r.row_no, r.question_raw) for r in flags if not r.existing_duplicate]
     rows = [(0 if r.source_db == "QA2024" else 1, r.row_no, r.question, r.source_db) for r in corpus.collect()]
@@ -69,27 +70,17 @@ def test_lower_threshold_still_exact(spark):
     _same(got, exp)
 
 
-def test_approximate_rows_are_real_matches(spark):
+def test_approximate_matches_miss_nothing(spark):
     d = tables_dir("sf0.001")
-    got, exp = _check(spark, read_table(spark, d, "qa_candidates"), read_table(spark, d, "qa_existing_2024"),
-                      read_table(spark, d, "qa_existing_2025"), max_prefix=2)
-    assert set(got) <= set(exp)
-    for k, g in got.items():
-        assert R.score(g.new_question, g.matched_question) >= 85.0
-
-
-def test_approximate_recall_and_scores_on_the_larger_table(spark):
-    d = tables_dir("sf0.1")
-    cands = read_table(spark, d, "qa_candidates")
-    corpus = dedup.union_corpora(read_table(spark, d, "qa_existing_2024"), read_table(spark, d, "qa_existing_2025"))
-    exact = {r.row_no: r for r in fuzzy.fuzzy_best_match(cands, corpus).collect()}
-    approx = {r.row_no: r for r in fuzzy.fuzzy_best_match(cands, corpus, max_prefix=2).collect()}
-    assert exact and set(approx) <= set(exact)
-    found = [k for k in exact if k in approx]
-    assert len(found) >= 0.95 * len(exact)
-    same = [k for k in found if abs(approx[k].similarity - exact[k].similarity) < 1e-9]
-    assert len(same) >= 0.95 * len(found)
-    for g in approx.values():
+    _, exp = _check(spark, read_table(spark, d, "qa_candidates"), read_table(spark, d, "qa_existing_2024"),
+                    read_table(spark, d, "qa_existing_2025"))
+    _same({r.row_no: r for r in curation.fuzzy_match_approximate(spark, d).collect()}, exp)
+
+
+def test_matches_on_the_larger_table_have_their_score(spark):
+    found = curation.fuzzy_best_match(spark, tables_dir("sf0.1")).collect()
+    assert found
+    for g in found:
         assert abs(round(R.score(g.new_question, g.matched_question), 1) - g.similarity) < 0.051
         assert g.similarity >= 85.0
 
