@@ -1,9 +1,10 @@
 """Link documents whose sets of word shingles are similar, with a grouped prefix join.
 
 Two sets with a Jaccard similarity of at least t must share a shingle among the first
-n - ceil(t n) + 1 shingles of each, in any order that is the same for all (prefix filtering).
-Rare shingles come first here, so few documents meet. Documents with the same prefix and size are
-joined as one group. Candidates are compared on their whole sets, so every link is exact.
+n - ceil(t n) + 1 shingles of each, in any order that is the same for all (prefix filtering). The
+smaller set must even hold it among its first n - ceil(2t / (1 + t) n) + 1. Rare shingles come
+first here, so documents that merely share a passage hardly meet. Documents with the same prefix
+and size are joined as one group. Candidates are compared on their whole sets, so every link is exact.
 
 Large groups of near copies would give a quadratic number of pairs. So the documents that share a
 shingle are first linked along a line and to their first one; only those that these links leave in
@@ -12,6 +13,8 @@ different components are then compared pair by pair. No link between components
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -19,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qalens.llm.words import map_slices, mix, word_hashes
+from qalens.llm.words import map_slices, mix, slices, word_hashes
 from qalens.operators.components import connected_components
 from qalens.session import materialize
 from qalens.sources.tables import read_table
@@ -27,8 +30,11 @@ from qalens.sources.tables import read_table
 SHINGLE = 5
 #: Least similarity of linked documents in percent.
 PERCENT = 75
-#: A shingle in more than this share of the documents counts as frequent and comes late in the order.
-FREQUENT = 0.002
+#: Frequencies are counted in about so many hashed places for each document, up to a fixed number.
+PLACES_PER_DOC = 64
+MAX_PLACE_BITS = 24
+PART_BITS = 16
+PART_PLACES = 1 << PART_BITS
 #: Shingles are dealt out to buckets; a bucket gets those of the prefixes of about so many documents.
 DOCS_PER_BUCKET = 4000
 MIN_BUCKETS = 96
@@ -52,45 +58,58 @@ def shingle_set(text: bytes | None) -> np.ndarray:
     return out[np.append(True, out[1:] != out[:-1])]
 
 
-def frequent_shingles(docs: DataFrame) -> np.ndarray:
-    """Shingles found in more than about FREQUENT of the documents, the rarest first.
+def rough_frequencies(docs: DataFrame) -> np.ndarray:
+    """How often shingles occur in ``docs``, in hashed places and on a logarithmic scale.
 
-    Each task names those that are frequent in a slice of its rows. There can be at most 1 / FREQUENT
-    times as many as a document has shingles, however many documents there are. What the list misses
-    or holds too much changes the order of the join, not its result.
+    Every task counts its rows in a table of its own; the tables are added up part by part. The
+    result has at most 2**MAX_PLACE_BITS bytes. Shingles that share a place look more frequent
+    than they are, which changes the order of the join but not its result.
     """
-
-    def count(batch: pa.RecordBatch) -> dict:
-        sets = [shingle_set(text) for text in batch["text"].to_pylist()]
-        shingle, n = np.unique(np.concatenate(sets), return_counts=True)
-        often = n > max(3, FREQUENT * len(sets))
-        return {"shingle": shingle[often].view(np.int64), "n": n[often]}
-
-    counts = map_slices(docs.select("text"), count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    least = FREQUENT / 2 * docs.count()
-    found = counts.where(F.col("n") > least).orderBy("n", "shingle").select("shingle").toArrow()
-    return found["shingle"].to_numpy().view(np.uint64)
+    bits = min(MAX_PLACE_BITS, max(16, int(PLACES_PER_DOC * docs.count()).bit_length()))
+    shift = np.uint64(64 - bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << bits, np.uint8)
+        for batch in slices(batches):
+            for text in batch["text"].cast(pa.binary()).to_pylist():
+                places = shingle_set(text) >> shift
+                total[places] += total[places] < 255
+        for part, counts in enumerate(total.reshape(-1, PART_PLACES)):
+            if counts.any():
+                yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [counts.tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
+                total.setdefault(part, np.zeros(PART_PLACES, np.int64))[:] += np.frombuffer(counts, np.uint8)
+        for part, n in total.items():
+            steps = np.minimum(255, 8 * np.log2(n + 1)).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [steps.tobytes()]})
+
+    schema = "part int, counts binary"
+    added = docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toArrow()
+    frequencies = np.zeros((1 << bits - PART_BITS, PART_PLACES), np.uint8)
+    for part, steps in zip(added["part"].to_pylist(), added["counts"].to_pylist()):
+        frequencies[part] = np.frombuffer(steps, np.uint8)
+    return frequencies.ravel()
 
 
 class Order:
-    """Position of shingles in the common order: rare ones by hash, then the frequent ones."""
+    """Common order of all shingles: by rough frequency, then by hash."""
 
-    def __init__(self, frequent: np.ndarray):
-        by_hash = np.argsort(frequent)
-        self.frequent, self.rank = frequent[by_hash], by_hash
+    def __init__(self, frequencies: np.ndarray):
+        self.frequencies, self.shift = frequencies, np.uint64(65 - len(frequencies).bit_length())
 
     def prefix(self, shingles: np.ndarray) -> np.ndarray:
         """The first n - ceil(t n) + 1 of the sorted ``shingles`` in the common order."""
         length = len(shingles) + 1 + -PERCENT * len(shingles) // 100
-        if not len(self.frequent):
-            return shingles[:length]
-        at = np.minimum(np.searchsorted(self.frequent, shingles), len(self.frequent) - 1)
-        common = self.frequent[at] == shingles
-        rare = shingles[~common]
-        if len(rare) >= length:
-            return rare[:length]
-        last = at[common]
-        return np.append(rare, self.frequent[last[np.argsort(self.rank[last])]])[:length]
+        return shingles[np.argsort(self.frequencies[shingles >> self.shift], kind="stable")[:length]]
+
+
+def lead_length(n: int) -> int:
+    """Length of the part of a prefix that a set of ``n`` shingles must share with any set as large or larger."""
+    return n + 1 + -2 * PERCENT * n // (100 + PERCENT)
 
 
 def _digest(values: np.ndarray) -> int:
@@ -134,7 +153,7 @@ def _packed_prefixes(docs: DataFrame, order: Broadcast, n_buckets: int) -> DataF
     """Prefix shingles of every slice of rows, dealt out to buckets and packed into one row for each.
 
     Within a slice, documents with equal prefix and size send their prefix once. ``members`` says to
-    which groups the ``shingles`` of a row belong, as runs.
+    which groups the ``shingles`` of a row belong, as runs, and how many of a run are leading ones.
     """
 
     def pack(batch: pa.RecordBatch) -> dict:
@@ -148,7 +167,7 @@ def _packed_prefixes(docs: DataFrame, order: Broadcast, n_buckets: int) -> DataF
     return map_slices(docs.select("text"), pack, "bucket int, shingles binary, members binary")
 
 
-MEMBER = np.dtype([("grp", np.int64), ("n", np.int32), ("run", np.int32)])
+MEMBER = np.dtype([("grp", np.int64), ("n", np.int32), ("run", np.int32), ("lead", np.int32)])
 
 
 def _pack(prefixes: dict[int, tuple[int, np.ndarray]], n_buckets: int) -> tuple[list[int], list[bytes], list[bytes]]:
@@ -157,35 +176,39 @@ def _pack(prefixes: dict[int, tuple[int, np.ndarray]], n_buckets: int) -> tuple[
     lengths = [len(p) for _, p in prefixes.values()]
     shingles = np.concatenate([p for _, p in prefixes.values()])
     owner = np.repeat(np.arange(len(prefixes)), lengths)
+    leads = np.concatenate([np.arange(len(p)) < lead_length(n) for n, p in prefixes.values()])
     bucket = (shingles % np.uint64(n_buckets)).astype(np.int64)
     by_bucket = np.argsort(bucket, kind="stable")
-    shingles, owner, bucket = shingles[by_bucket], owner[by_bucket], bucket[by_bucket]
+    shingles, owner, bucket, leads = shingles[by_bucket], owner[by_bucket], bucket[by_bucket], leads[by_bucket]
     grp, size = np.array(list(prefixes), np.int64), np.array([n for n, _ in prefixes.values()], np.int32)
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
     packed, members = [], []
     for start, end in zip(starts, [*starts[1:], len(bucket)]):
-        own, run = np.unique(owner[start:end], return_counts=True)  # owners ascend within a bucket
+        own, first, run = np.unique(owner[start:end], return_index=True, return_counts=True)  # owners ascend within a bucket
         table = np.empty(len(own), MEMBER)
         table["grp"], table["n"], table["run"] = grp[own], size[own], run
+        table["lead"] = np.add.reduceat(leads[start:end], first, dtype=np.int32)  # they come first in each run
         packed.append(shingles[start:end].tobytes()), members.append(table.tobytes())
     return bucket[starts].tolist(), packed, members
 
 
 def _meetings(packed: DataFrame) -> DataFrame:
-    """``shingle``, ``grp`` and ``n`` of all groups that share a prefix shingle with another group."""
+    """``shingle``, ``grp``, ``n`` and ``lead`` of all groups that share a prefix shingle with another group."""
 
     def meet(table: pa.Table) -> pa.Table:
         shingles = np.concatenate([np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()])
         members = np.concatenate([np.frombuffer(x, MEMBER) for x in table["members"].to_pylist()])
         owner = np.repeat(np.arange(len(members), dtype=np.int32), members["run"])
+        begins = np.cumsum(members["run"]) - members["run"]
+        lead = np.arange(len(shingles)) < (begins + members["lead"])[owner]
         order = np.argsort(shingles, kind="stable")
-        shingles, owner = shingles[order], owner[order]
+        shingles, owner, lead = shingles[order], owner[order], lead[order]
         same = shingles[1:] == shingles[:-1]
         kept = np.append(same, False) | np.append(False, same)
         who = members[owner[kept]]
-        return pa.table({"shingle": shingles[kept].view(np.int64), "grp": np.ascontiguousarray(who["grp"]), "n": who["n"].astype(np.int64)})
+        return pa.table({"shingle": shingles[kept].view(np.int64), "grp": np.ascontiguousarray(who["grp"]), "n": who["n"].astype(np.int64), "lead": lead[kept]})
 
-    met = packed.groupBy("bucket").applyInArrow(meet, "shingle long, grp long, n long")
+    met = packed.groupBy("bucket").applyInArrow(meet, "shingle long, grp long, n long, lead boolean")
     return met.distinct()  # a group may come from several slices
 
 
@@ -262,7 +285,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     lack a ``doc_id`` has a NULL id.
     """
     n_buckets = max(MIN_BUCKETS, docs.count() // DOCS_PER_BUCKET)
-    order = docs.sparkSession.sparkContext.broadcast(Order(frequent_shingles(docs)))
+    order = docs.sparkSession.sparkContext.broadcast(Order(rough_frequencies(docs)))
     signed = materialize(_signatures(docs, order))
     first = (F.first(name).alias(name) for name in ("grp", "n", "sketch"))
     classes = materialize(signed.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), *first))
@@ -279,17 +302,15 @@ def link_similar(docs: DataFrame) -> DataFrame:
     found = connected_components(_verified(pairs, classes, docs))
 
     # compare what is still apart: sets under one shingle, or in one group, in different components
-    met = meetings.select("shingle", "grp", F.lit(False).alias("own")).unionByName(several.select(F.col("grp").alias("shingle"), "grp", F.lit(True).alias("own")))
+    own = several.select(F.col("grp").alias("shingle"), "grp", F.lit(True).alias("lead"), F.lit(True).alias("own"))
+    met = meetings.select("shingle", "grp", "lead", F.lit(False).alias("own")).unionByName(own)
     met = met.join(classes.select("grp", "set", "n"), "grp").join(found.withColumnRenamed("node", "set"), "set", "left")
-    met = met.select("shingle", "own", "n", "set", F.coalesce("component", "set").alias("component"))
-    split = met.groupBy("shingle").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("shingle")
-    apart = materialize(met.join(split, "shingle", "left_semi"))
-    left, right = (apart.select("shingle", "own", F.col("n").alias(f"n_{end}"), F.col("set").alias(end), F.col("component").alias(f"c_{end}")) for end in "ab")
-    across = left.join(right, ["shingle", "own"]).where((F.col("c_a") < F.col("c_b")) & _sizes_fit(F.least("n_a", "n_b"), F.greatest("n_a", "n_b")))
-    # beyond the shingles shared in both prefixes, two sets share at most what follows the prefix that ends first
-    after = F.ceil(F.greatest("n_a", "n_b") * (PERCENT / 100)) - 1
-    enough = F.max("own") | ((F.count("*") + F.first(after)) * (100 + PERCENT) >= PERCENT * F.first(F.col("n_a") + F.col("n_b")))
-    across = across.groupBy("a", "b").agg(enough.alias("enough")).where("enough")
+    met = met.select("shingle", "own", "lead", "n", "set", F.coalesce("component", "set").alias("component"))
+    split = met.groupBy("shingle", "own").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.max("lead").alias("any"))
+    apart = materialize(met.join(split.where("lo != hi and any"), ["shingle", "own"], "left_semi"))
+    smaller = apart.where("lead").select("shingle", "own", F.col("n").alias("n_a"), F.col("set").alias("a"), F.col("component").alias("c_a"))
+    larger = apart.select("shingle", "own", F.col("n").alias("n_b"), F.col("set").alias("b"), F.col("component").alias("c_b"))
+    across = smaller.join(larger, ["shingle", "own"]).where((F.col("c_a") != F.col("c_b")) & (F.col("n_a") <= F.col("n_b")) & _sizes_fit(F.col("n_a"), F.col("n_b")))
     rest = _ordered(across).join(pairs, ["a", "b"], "left_anti")
     more = _verified(rest, classes, docs)
     if not more.isEmpty():

@@ -24,7 +24,8 @@ def n_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most about SLICE_BYTES."""
     for batch in batches:
         step = max(1, int(batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1)))
         for start in range(0, batch.num_rows, step):
@@ -44,7 +45,7 @@ def map_slices(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | None], schem
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         extra = (each_task(),) if each_task else ()
-        for batch in _slices(batches):
+        for batch in slices(batches):
             batch = pa.RecordBatch.from_arrays(
                 [c.cast(pa.binary()) if pa.types.is_string(c.type) else c for c in batch.columns], names=batch.schema.names
             )

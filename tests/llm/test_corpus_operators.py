@@ -87,3 +87,22 @@ def test_attention_model_learns_context():
     model.train(ids, 300)
     scores = model.score(ids[:101], np.array([50, 101]))
     assert len(scores) == 101 and scores[20:50].mean() > np.log10(0.25) / 2
+
+
+def test_no_link_is_lost_among_texts_that_share_passages(spark):
+    rng = np.random.default_rng(5)
+    passage, texts = words(1, 60), []
+    for i in range(60):  # a common passage, with own words before it and some of them in a near copy
+        own = words(100 + i, int(rng.integers(3, 40)))
+        texts += [own + passage, own[int(rng.integers(0, 4)) :] + passage + words(300 + i, int(rng.integers(0, 12)))]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    least = list(range(len(sets)))
+    for _ in sets:  # smallest linked id, by repeated comparison of all pairs
+        before = list(least)
+        for i, x in enumerate(sets):
+            least[i] = min(least[j] for j, y in enumerate(sets) if 100 * len(x & y) >= 75 * len(x | y))
+        if before == least:
+            break
+    assert 1 < len(set(least)) < len(sets)
+    assert {r.doc_id: r.component_id for r in near_duplicates.link_similar(table).collect()} == dict(enumerate(least))
