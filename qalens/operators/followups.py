@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from qalens.functions.text import strict_key
 from qalens.operators.dedup import union_keys
-from qalens.session import broadcast_if_small, materialize
+from qalens.session import materialize
 
 
 def route_followups(tests: DataFrame, routes: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def route_followups(tests: DataFrame, routes: DataFrame) -> DataFrame:
     """
     fails = tests.where(F.col("evaluation") == "FAIL").select(
         "test_id", "batch_id", "category", "question", "failure_type", "action_required")
-    r = broadcast_if_small(routes.select(F.col("failure_type").alias("_ft"), "follow_up", "owner_team"))
+    r = routes.select(F.col("failure_type").alias("_ft"), "follow_up", "owner_team")
     return fails.join(r, fails["failure_type"] == r["_ft"], "left").drop("_ft")
 
 

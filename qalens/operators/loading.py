@@ -42,10 +42,17 @@ def dedup_keep_first(exports: DataFrame) -> DataFrame:
 
 def new_rows_only(kept: DataFrame, stored: DataFrame) -> DataFrame:
     """Kept export rows whose key is not stored yet: exactly what a load inserts."""
-    keys = stored_keys(stored).select(*KEY).distinct()
+    keys = stored_keys(stored).select(*KEY)
     return kept.join(keys, _key_match(kept, keys), "left_anti")
 
 
+def in_batches_of(stored: DataFrame, kept: DataFrame) -> DataFrame:
+    """Stored rows of the batches in ``kept``; other partitions aren't read. Batches are months, so few."""
+    batches = [row.batch_id for row in kept.select("batch_id").distinct().collect()]
+    known = F.col("batch_id").isin([b for b in batches if b is not None])
+    return stored.where(known | F.col("batch_id").isNull() if None in batches else known)
+
+
 def id_conflicts(exports_derived: DataFrame, stored: DataFrame) -> DataFrame:
     """Incoming tests whose id is stored under another (batch_id, question)."""
     s = stored_keys(stored).select(F.col("test_id").alias("_id"), F.col("batch_id").alias("_b"), F.col("question").alias("_q"))

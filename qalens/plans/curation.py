@@ -12,6 +12,7 @@ from qalens.functions.text import soft_text, strict_key, trimmed_or_empty
 from qalens.operators import checks, dedup, fuzzy, profile
 from qalens.operators.curation import answered_without_id, finalize, funnel, readiness_counts as _readiness
 from qalens.operators.reports import sorted_report
+from qalens.session import fresh_path, materialize
 from qalens.sources.tables import read_table
 
 FUZZY_THRESHOLD = 85.0
@@ -98,10 +99,16 @@ def fuzzy_match_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fuzzy_best_match(spark, tables_dir)
 
 
-def curate_new_qa(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _final_qa(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup.curate(_cands(spark, tables_dir), _corpus(spark, tables_dir), _verdicts(spark, tables_dir))
 
 
+def curate_new_qa(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the final new set and the funnel to a fresh shared folder; returns the set as written."""
+    inputs = (read_table(spark, tables_dir, name) for name in ("qa_candidates", "qa_existing_2024", "qa_existing_2025", "review_verdicts"))
+    return run_curation(spark, *inputs, fresh_path(spark, "curation"))[0]
+
+
 def dedup_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     cands, corpus, verdicts = _cands(spark, tables_dir), _corpus(spark, tables_dir), _verdicts(spark, tables_dir)
     fuzzy_rows = fuzzy.fuzzy_best_match(cands, corpus, FUZZY_THRESHOLD)
@@ -109,11 +116,14 @@ def dedup_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def finalize_qa_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return finalize(curate_new_qa(spark, tables_dir))
+    """Gate and write the managed sets and audits to a fresh shared folder; returns the rows as written."""
+    target = fresh_path(spark, "final-sets")
+    run_finalize(spark, materialize(_final_qa(spark, tables_dir)), target)
+    return read_final_sets(spark, target)
 
 
 def readiness_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _readiness(curate_new_qa(spark, tables_dir))
+    return _readiness(_final_qa(spark, tables_dir))
 
 
 def duplicate_id_details(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,18 +302,16 @@ def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the final new QA set to a fresh folder in the shared scratch area and read it back."""
     from pyspark.sql import types as T
 
-    from qalens.session import fresh_path
     from qalens.sources.csv_files import read_csv
 
     target = fresh_path(spark, "final-qa-csv")
-    write_final_qa(curate_new_qa(spark, tables_dir), target)
+    write_final_qa(_final_qa(spark, tables_dir), target)
     return read_csv(spark, target, T._parse_datatype_string(FINAL_QA_SCHEMA_DDL))
 
 
 def export_review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the review queue to a fresh folder (write-once) and read it back."""
     from qalens.schemas import FUZZY_REVIEW
-    from qalens.session import fresh_path
     from qalens.sources.csv_files import read_csv
 
     target = fresh_path(spark, "review-queue")
@@ -349,6 +357,15 @@ def run_curation(spark: SparkSession, candidates: DataFrame, corpus_2024: DataFr
     return written, report
 
 
+def read_final_sets(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The ready and pending rows that ``run_finalize`` wrote, told apart by ``is_ready``."""
+    from qalens.schemas import QA_CANDIDATES
+    from qalens.sources.csv_files import read_csv
+
+    ready, pending = (read_csv(spark, f"{out_dir}/{name}", QA_CANDIDATES) for name in ("ready", "pending"))
+    return ready.withColumn("is_ready", F.lit(True)).unionByName(pending.withColumn("is_ready", F.lit(False)))
+
+
 class BlankQuestions(ValueError):
     """Some final rows have an empty question after trimming; nothing was written."""
 
@@ -365,8 +382,6 @@ def run_finalize(spark: SparkSession, final_qa: DataFrame, out_dir: str) -> Data
     blank = checks.non_blank(final_qa).limit(1).count()
     if blank:
         raise BlankQuestions("final QA rows with an empty trimmed question; nothing written")
-    from qalens.session import materialize
-
     managed = materialize(finalize(final_qa))
     sets = {
         "all": managed,

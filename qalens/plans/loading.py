@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qalens.operators import loading
@@ -55,14 +54,14 @@ def append_new_tests(spark: SparkSession, exports: DataFrame, target: str) -> Lo
     stored = stored_or_empty(spark, target)
     before = stored.count()
     validate(exports, stored)
-    kept = loading.dedup_keep_first(exports)
+    kept = materialize(loading.dedup_keep_first(exports))
     # Exactly the rows to append, computed before the write changes the stored table.
-    new_rows = materialize(loading.as_stored_rows(loading.new_rows_only(kept, stored)))
+    new_rows = materialize(loading.as_stored_rows(loading.new_rows_only(kept, loading.in_batches_of(stored, kept))))
     rows_read = exports.count()
     candidates = kept.count()
     inserted = new_rows.count()
     if inserted > 0:
-        new_rows.write.mode("append").partitionBy("batch_id").parquet(target)
+        new_rows.hint("rebalance", "batch_id").write.mode("append").partitionBy("batch_id").parquet(target)
     after = stored_or_empty(spark, target).count()
     if after != before + inserted:
         raise RuntimeError(f"count mismatch after load: {after} stored, expected {before} + {inserted}")
@@ -79,19 +78,18 @@ def load_test_results(spark: SparkSession, exports: DataFrame, target: str) -> D
 def upsert_test_results(spark: SparkSession, exports: DataFrame, target: str) -> DataFrame:
     """Merge an export: stored keys take the export's verdict fields, new keys are inserted.
 
-    Only the batch partitions the export touches are rewritten (dynamic partition overwrite);
-    the job commits them at the end, so a failure leaves the stored table as it was.
+    Only the batch partitions the export touches are rewritten (dynamic partition overwrite).
+    A failure before the commit leaves the stored table as it was. The commit replaces the partitions
+    one after the other, so keep a copy of the table if a failure during the commit must lose nothing.
     """
     stored = stored_or_empty(spark, target)
     validate(exports, stored)
     kept = materialize(loading.dedup_keep_first(exports))
-    touched = kept.select("batch_id").distinct()
-    part = stored.join(touched, stored["batch_id"].eqNullSafe(touched["batch_id"]), "left_semi")
-    merged = materialize(loading.merge_verdicts(part, kept))
+    merged = materialize(loading.merge_verdicts(loading.in_batches_of(stored, kept), kept))
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.write.mode("overwrite").partitionBy("batch_id").parquet(target)
+        merged.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(target)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return read_stored_tests(spark, target)
@@ -100,6 +98,3 @@ def upsert_test_results(spark: SparkSession, exports: DataFrame, target: str) ->
 def stored_table(spark: SparkSession, target: str) -> DataFrame:
     return read_stored_tests(spark, target).select(*STORED_COLUMNS)
 
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA).select(*[F.col(c) for c in REPORT_SCHEMA.names])

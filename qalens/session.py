@@ -1,4 +1,4 @@
-"""Session helpers: a local session for tests and tools, shared scratch folders, guarded broadcast."""
+"""Session helpers: a local session for tests and tools, shared scratch folders."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "qalens") -> SparkSession:
@@ -64,16 +63,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows; otherwise leave it to a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap when the side is large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

@@ -3,7 +3,8 @@
 Each workbook is one ``binaryFile`` row; ``mapInPandas`` decodes it on an executor with the
 standard library (zip + XML): shared and inline strings, sparse cells, numbers. The first sheet
 is read, its first row is the header, and every data row gets ``source_file`` and ``sheet_row``
-(its 1-based position among the data rows). Only empty cells become NULL.
+(its 1-based position among the data rows). Only empty cells become NULL; empty text stays empty.
+Cells formatted as dates come as ``yyyy-MM-dd``, with `` HH:mm:ss`` if they have a time of day.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -25,6 +27,10 @@ NS = {
 }
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
+#: Built-in number formats that show a date.
+DATE_FORMATS = frozenset((14, 15, 16, 17, 22))
+#: Parts of a number format that are shown as they are or only set colour and locale.
+_LITERAL = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
 
 
 def unescape_text(s: str) -> str:
@@ -44,6 +50,18 @@ def _text(el) -> str:
     return "".join(t.text or "" for t in el.iter(f"{{{NS['m']}}}t"))
 
 
+def date_styles(styles: bytes) -> set[int]:
+    """Numbers of the cell styles that show a day or a year."""
+    root = ET.fromstring(styles)
+    own = {int(f.get("numFmtId")): _LITERAL.sub("", f.get("formatCode", "")).lower() for f in root.findall("m:numFmts/m:numFmt", NS)}
+    dates = DATE_FORMATS | {number for number, code in own.items() if "d" in code or "y" in code}
+    return {i for i, xf in enumerate(root.findall("m:cellXfs/m:xf", NS)) if int(xf.get("numFmtId", 0)) in dates}
+
+
+def date_text(when: datetime) -> str:
+    return when.strftime("%Y-%m-%d %H:%M:%S").removesuffix(" 00:00:00")
+
+
 def decode_first_sheet(content: bytes) -> list[list[str | None]]:
     """Rows of the first sheet as lists of cell texts (None for empty cells), header first."""
     with zipfile.ZipFile(io.BytesIO(content)) as z:
@@ -59,6 +77,10 @@ def decode_first_sheet(content: bytes) -> list[list[str | None]]:
             sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", NS)]
         root = ET.fromstring(z.read(sheet_path))
+        dates = date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in z.namelist() else set()
+    settings = wb.find("m:workbookPr", NS)
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
     rows: dict[int, dict[int, str | None]] = {}
     for row in root.iter(f"{{{NS['m']}}}row"):
         rnum = int(row.get("r"))
@@ -75,8 +97,16 @@ def decode_first_sheet(content: bytes) -> list[list[str | None]]:
                 value = _text(is_el) if is_el is not None else None
             elif kind == "b":
                 value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
+            elif v is None:
+                value = None
+            elif kind == "str":
+                value = v.text or ""
+            elif kind == "d":
+                value = date_text(datetime.fromisoformat(v.text))
+            elif kind == "n" and v.text and int(c.get("s", 0)) in dates:
+                value = date_text(day_zero + timedelta(seconds=round(float(v.text) * 86400)))
             else:
-                value = v.text if v is not None else None
+                value = v.text
             if value is not None and kind in ("s", "inlineStr", "str"):
                 value = unescape_text(value)
             cells[col] = value
@@ -88,7 +118,9 @@ def decode_first_sheet(content: bytes) -> list[list[str | None]]:
 
 
 def _convert(value: str | None, dtype: T.DataType):
-    if value is None or value == "":
+    if value is None or isinstance(dtype, T.StringType):
+        return value
+    if not value:
         return None
     if isinstance(dtype, (T.LongType, T.IntegerType)):
         return int(float(value)) if ("." in value or "E" in value or "e" in value) else int(value)

@@ -73,3 +73,18 @@ def test_finalize_splits_ready_and_pending(spark):
     assert got["ready"] == {1, 3, 5}
     assert (counts.total_count, counts.ready_count, counts.pending_count) == (6, 3, 3)
     assert os.path.isdir(f"{out}/audits/duplicate_ids") and os.path.isdir(f"{out}/audits/answered_without_id")
+
+
+def test_finalizing_tables_fails_on_a_blank_question(spark, tmp_path, monkeypatch):
+    cands, c24, c25, verdicts = _inputs(spark)
+    blank = cands.limit(1).withColumns({"row_no": F.lit(99).cast("long"), "question_raw": F.lit(" \t "), "qa_id": F.lit("QA9")})
+    tables = {"qa_candidates": cands.unionByName(blank), "qa_existing_2024": c24, "qa_existing_2025": c25.limit(0), "review_verdicts": verdicts.limit(0)}
+    for name, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = tmp_path / "out"
+    monkeypatch.setattr(C, "fresh_path", lambda spark, label: str(out))
+    with pytest.raises(C.BlankQuestions):
+        C.finalize_qa_sets(spark, str(tmp_path))
+    assert not out.exists()
+    assert 99 in {r.row_no for r in C.curate_new_qa(spark, str(tmp_path)).collect()}
+    assert (out / "final").is_dir() and (out / "funnel").is_dir()
