@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from qalens.llm.words import map_slices, mix, slices, word_hashes
 from qalens.operators.components import connected_components
-from qalens.session import materialize
+from qalens.session import fresh_path, materialize
 from qalens.sources.tables import read_table
 
 SHINGLE = 5
@@ -134,37 +134,37 @@ def _most_shared(x: bytes, y: bytes) -> int:
     return int(np.minimum(x.reshape(-1, bins).sum(axis=0), y.reshape(-1, bins).sum(axis=0)).sum())
 
 
-def _signatures(docs: DataFrame, order: Broadcast) -> DataFrame:
-    """``doc_id``, ``n`` shingles, digest of the ``set``, ``grp`` (digest of prefix and size) and ``sketch``."""
-
-    def sign(batch: pa.RecordBatch) -> dict:
-        sets = [shingle_set(text) for text in batch["text"].to_pylist()]
-        groups = [_group(s, order.value.prefix(s)) if len(s) else None for s in sets]
-        return {"doc_id": batch["doc_id"], "n": list(map(len, sets)), "set": list(map(_digest, sets)), "grp": groups, "sketch": list(map(_sketch, sets))}
-
-    return map_slices(docs.select(F.col("doc_id").cast("long"), "text"), sign, "doc_id long, n long, set long, grp long, sketch binary")
-
-
 def _group(shingles: np.ndarray, prefix: np.ndarray) -> int:
     return _digest(np.append(prefix, np.uint64(len(shingles))))
 
 
-def _packed_prefixes(docs: DataFrame, order: Broadcast, n_buckets: int) -> DataFrame:
-    """Prefix shingles of every slice of rows, dealt out to buckets and packed into one row for each.
+def _signatures_and_prefixes(docs: DataFrame, order: Broadcast, n_buckets: int) -> tuple[DataFrame, DataFrame]:
+    """Signatures of all documents and their packed prefixes, from one pass over the texts.
 
-    Within a slice, documents with equal prefix and size send their prefix once. ``members`` says to
-    which groups the ``shingles`` of a row belong, as runs, and how many of a run are leading ones.
+    A signature has ``n`` shingles, digests of the ``set`` and of its group (``grp``: equal prefix
+    and size) and a ``sketch``. Prefix shingles of every slice of rows are dealt out to buckets and
+    packed into one row for each. Within a slice, documents of one group send their prefix once.
+    ``members`` says to which groups the ``shingles`` of a row belong, as runs, and how many of a
+    run are leading ones.
     """
 
-    def pack(batch: pa.RecordBatch) -> dict:
-        prefixes = {}
-        for text in batch["text"].to_pylist():
-            if len(shingles := shingle_set(text)):
-                prefix = order.value.prefix(shingles)
-                prefixes[_group(shingles, prefix)] = len(shingles), prefix
-        return dict(zip(("bucket", "shingles", "members"), _pack(prefixes, n_buckets)))
-
-    return map_slices(docs.select("text"), pack, "bucket int, shingles binary, members binary")
+    def build(batch: pa.RecordBatch) -> dict:
+        sets = [shingle_set(text) for text in batch["text"].to_pylist()]
+        prefixes, groups = {}, []
+        for shingles in sets:
+            prefix = order.value.prefix(shingles)
+            groups.append(_group(shingles, prefix) if len(shingles) else None)
+            if len(shingles):
+                prefixes[groups[-1]] = len(shingles), prefix
+        signed = batch["doc_id"].to_pylist(), list(map(len, sets)), list(map(_digest, sets)), groups, list(map(_sketch, sets))
+        packed = _pack(prefixes, n_buckets)
+        columns = [values + [None] * len(packed[0]) for values in signed] + [[None] * len(sets) + values for values in packed]
+        return dict(zip(("doc_id", "n", "set", "grp", "sketch", "bucket", "shingles", "members"), columns))
+
+    schema = "doc_id long, n long, set long, grp long, sketch binary, bucket int, shingles binary, members binary"
+    both = materialize(map_slices(docs.select(F.col("doc_id").cast("long"), "text"), build, schema))
+    signed = both.where("bucket is null").select("doc_id", "n", "set", "grp", "sketch")
+    return signed, both.where("bucket is not null").select("bucket", "shingles", "members")
 
 
 MEMBER = np.dtype([("grp", np.int64), ("n", np.int32), ("run", np.int32), ("lead", np.int32)])
@@ -268,6 +268,9 @@ def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFram
 
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     wanted = classes.join(wanted, "set", "left_semi").select(F.col("doc_id").alias("_id")).distinct()
+    path = fresh_path(docs.sparkSession, "compared")  # as a table its size is known, so that texts needn't move if it is small
+    wanted.write.parquet(path)
+    wanted = docs.sparkSession.read.parquet(path)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").withColumn("_text", F.xxhash64("text"))
     texts = texts.dropDuplicates(["doc_id", "_text"])
@@ -286,10 +289,10 @@ def link_similar(docs: DataFrame) -> DataFrame:
     """
     n_buckets = max(MIN_BUCKETS, docs.count() // DOCS_PER_BUCKET)
     order = docs.sparkSession.sparkContext.broadcast(Order(rough_frequencies(docs)))
-    signed = materialize(_signatures(docs, order))
+    signed, packed = _signatures_and_prefixes(docs, order, n_buckets)
     first = (F.first(name).alias(name) for name in ("grp", "n", "sketch"))
     classes = materialize(signed.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), *first))
-    meetings = materialize(_meetings(_packed_prefixes(docs, order, n_buckets)))
+    meetings = materialize(_meetings(packed))
 
     # a group is one node of the join; its first set stands for it and is paired with its others
     groups = classes.groupBy("grp").agg(F.min("set").alias("first"), F.count("*").alias("sets"))
