@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from qalens.operators import kpi
+from qalens.operators.reports import sorted_report
 from qalens.sources.tables import read_table
 
 
@@ -14,40 +15,40 @@ def _tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and the four quality rates, one row per batch."""
-    return kpi.summary(_tests(spark, tables_dir))
+    return sorted_report(kpi.summary(_tests(spark, tables_dir)), ["batch_id"])
 
 
 def kpi_evaluation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.evaluation_counts(_tests(spark, tables_dir))
+    return sorted_report(kpi.evaluation_counts(_tests(spark, tables_dir)), ["batch_id", "evaluation"])
 
 
 def kpi_failure_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.failure_types(_tests(spark, tables_dir))
+    return sorted_report(kpi.failure_types(_tests(spark, tables_dir)), ["batch_id", ("fail_count", "desc"), "failure_type"])
 
 
 def kpi_collection_success(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.collection_success(_tests(spark, tables_dir))
+    return sorted_report(kpi.collection_success(_tests(spark, tables_dir)), ["batch_id"])
 
 
 def kpi_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.coverage(_tests(spark, tables_dir))
+    return sorted_report(kpi.coverage(_tests(spark, tables_dir)), ["batch_id"])
 
 
 def kpi_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.accuracy(_tests(spark, tables_dir))
+    return sorted_report(kpi.accuracy(_tests(spark, tables_dir)), ["batch_id"])
 
 
 def kpi_evaluation_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.evaluation_progress(_tests(spark, tables_dir))
+    return sorted_report(kpi.evaluation_progress(_tests(spark, tables_dir)), ["batch_id"])
 
 
 def result_by_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpi.result_by_evaluation(_tests(spark, tables_dir))
+    return sorted_report(kpi.result_by_evaluation(_tests(spark, tables_dir)), ["batch_id", "chatbot_result", "evaluation"])
 
 
 def kpi_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The summary figures per (batch, category), to find weak subject areas."""
-    return kpi.summary(_tests(spark, tables_dir), by=("batch_id", "category"))
+    return sorted_report(kpi.summary(_tests(spark, tables_dir), by=("batch_id", "category")), ["batch_id", "category"])
 
 
 def kpi_batch_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
