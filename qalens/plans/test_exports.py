@@ -129,7 +129,8 @@ def approx_distinct_questions(spark: SparkSession, tables_dir: str) -> DataFrame
 def profile_test_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All profile figures of an export as one long report: (section, item, value).
 
-    Sections: shape, non_null, null, value:<profile>, dedup, duplicate_rows.
+    Sections: shape, non_null, null, value:<profile>, preview (the first rows as JSON), dedup,
+    duplicate_rows.
     """
     e = _exports(spark, tables_dir)
     derived = with_derived_batch(e)
@@ -137,6 +138,9 @@ def profile_test_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     shape = profile.table_shape(e).select(
         F.lit("shape").alias("section"), F.lit("n_rows").alias("item"), s("n_rows").cast("string").alias("value")
     ).union(profile.table_shape(e).select(F.lit("shape"), F.lit("columns"), F.array_join("columns", ",")))
+    shape = shape.union(profile.table_shape(e).select(F.lit("shape"), F.lit("n_cols"), s("n_cols").cast("string")))
+    preview = profile.preview_rows(e).select(
+        F.lit("preview"), s("rank").cast("string"), F.to_json(F.struct(*e.columns), {"ignoreNullFields": "false"}))
     nn = profile.non_null_counts(e).select(F.lit("non_null"), "column_name", s("n").cast("string"))
     nulls = profile.null_counts([("test_exports", e, ["question"])]).select(F.lit("null"), "column_name", s("null_count").cast("string"))
     vc = value_counts(spark, tables_dir).select(F.concat(F.lit("value:"), "profile"), F.coalesce("value", F.lit("<NULL>")), s("n").cast("string"))
@@ -146,7 +150,7 @@ def profile_test_export(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit("duplicate_rows"), F.lit("batch_question"), s("n").cast("string"))
     surplus = profile.surplus_count(e, "test_id", skip_null=False).select(
         F.lit("duplicate_rows"), F.lit("surplus_test_id"), s("surplus_count").cast("string"))
-    return reduce(lambda a, b: a.union(b), [shape, nn, nulls, vc, eff, dup, surplus])
+    return reduce(lambda a, b: a.union(b), [shape, nn, nulls, vc, preview, eff, dup, surplus])
 
 
 # ---------------------------------------------------------------------------------------------
