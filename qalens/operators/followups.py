@@ -63,50 +63,48 @@ def retest_comparison(tests: DataFrame) -> DataFrame:
 
 
 def retest_chain_roots(tests: DataFrame) -> DataFrame:
-    """Root of every test's retest chain, by pointer jumping (O(log chain length) joins).
-
-    Each node points to its stored parent; a node without a stored parent is terminal (the
-    root; ``broken`` when its link names a missing test). Every round replaces a pointer by the
-    pointer's pointer, doubling the distance covered, so a chain of length n resolves in
-    ceil(log2 n) rounds. A round that terminates nothing means the remaining nodes lead into a
-    loop: their root and depth are NULL and ``broken`` is true. Each round is checkpointed to the
-    shared checkpoint folder so lineage stays short and lost executors recompute one round.
+    """Root of every test's retest chain, by pointer jumping among the retests alone.
+
+    A retest points to its stored parent, or to itself when its link names a missing test
+    (``broken``). Every round replaces the pointer of an open retest by its pointer's pointer,
+    which doubles the distance covered, so a chain of length n resolves in about log2(n) rounds. A
+    pointer to a test that is no retest has reached the root. When a round settles nothing, the
+    open retests lead into a loop: their root and depth are NULL and ``broken`` is true. Rounds are
+    checkpointed to the shared checkpoint folder, so a lost executor recomputes one round. Tests
+    that are no retests take part in the first and the last join only.
     """
-    nodes = tests.select("test_id", "retest_of_test_id")
-    ids = nodes.select(F.col("test_id").alias("_pid"))
-    linked = nodes.join(ids, nodes["retest_of_test_id"] == ids["_pid"], "left")
-    has_parent = F.col("_pid").isNotNull()
-    state = linked.select(
+    ids = tests.select(F.col("test_id").alias("parent"))
+    retests = tests.where("retest_of_test_id is not null").select("test_id", "retest_of_test_id")
+    linked = retests.join(ids, retests["retest_of_test_id"] == ids["parent"], "left")
+    known = F.col("parent").isNotNull()
+    state = materialize(linked.select(
         "test_id",
-        F.when(has_parent, F.col("_pid")).otherwise(F.col("test_id")).alias("ptr"),
-        F.when(has_parent, 1).otherwise(0).alias("dist"),
-        (~has_parent).alias("done"),
-        (~has_parent & F.col("retest_of_test_id").isNotNull()).alias("broken"),
-    )
-    state = materialize(state)
-    open_count = state.where(~F.col("done")).count()
+        F.coalesce("parent", "test_id").alias("ptr"),
+        known.cast("int").alias("dist"),
+        known.alias("open"),
+        (~known).alias("broken"),
+    ))
+    open_count = state.where("open").count()
     while open_count:
-        nxt = state.select(F.col("test_id").alias("_t"), F.col("ptr").alias("_p"), F.col("dist").alias("_d"),
-                           F.col("done").alias("_done"), F.col("broken").alias("_b"))
-        j = state.join(nxt, state["ptr"] == nxt["_t"], "left")
-        moving = ~F.col("done")
-        state = materialize(j.select(
+        ahead = state.select(F.col("test_id").alias("ptr"), F.col("ptr").alias("_ptr"), F.col("dist").alias("_dist"),
+                             F.col("open").alias("_open"), F.col("broken").alias("_broken"))
+        moved = state.where("open").join(ahead, "ptr", "left").select(
             "test_id",
-            F.when(moving, F.col("_p")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(moving, F.col("dist") + F.col("_d")).otherwise(F.col("dist")).alias("dist"),
-            F.when(moving, F.col("_done")).otherwise(F.col("done")).alias("done"),
-            F.when(moving, F.col("_b")).otherwise(F.col("broken")).alias("broken"),
-        ))
-        still_open = state.where(~F.col("done")).count()
+            F.coalesce("_ptr", "ptr").alias("ptr"),
+            (F.col("dist") + F.coalesce("_dist", F.lit(0))).alias("dist"),
+            F.coalesce("_open", F.lit(False)).alias("open"),
+            F.coalesce("_broken", F.lit(False)).alias("broken"),
+        )
+        state = materialize(state.where("not open").unionByName(moved))
+        still_open = state.where("open").count()
         if still_open == open_count:
             break
         open_count = still_open
-    done = F.col("done")
-    return state.select(
+    return tests.select("test_id").join(state, "test_id", "left").select(
         "test_id",
-        F.when(done, F.col("ptr")).alias("root_test_id"),
-        F.when(done, F.col("dist")).cast("int").alias("depth"),
-        F.when(done, F.col("broken")).otherwise(F.lit(True)).alias("broken"),
+        F.when(F.coalesce("open", F.lit(False)), None).otherwise(F.coalesce("ptr", "test_id")).alias("root_test_id"),
+        F.when(F.coalesce("open", F.lit(False)), None).otherwise(F.coalesce("dist", F.lit(0))).cast("int").alias("depth"),
+        F.coalesce(F.col("open") | F.col("broken"), F.lit(False)).alias("broken"),
     )
 
 
