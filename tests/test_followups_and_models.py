@@ -76,9 +76,41 @@ def test_triage_model_beats_the_majority_class_on_held_out_rows(spark):
     assert acc >= majority - 0.02
 
 
-def test_verdict_model_scores_every_match(spark):
-    d = tables_dir("sf0.01")
-    out = model_jobs.duplicate_verdict_model(spark, d)
-    rows = out.collect()
-    assert rows and all(0.0 <= r.p_duplicate <= 1.0 for r in rows)
+def _made_up_matches(spark, rows):
+    """Made-up matches: reviewers call a pair DUPLICATE when it shares most of its words."""
+    pairs, verdicts = [], []
+    for i in range(rows):
+        alike = i % 2 == 0
+        other = f"how do i renew permit {i}" if alike else f"permit {i} office opening hours on holidays and weekends"
+        pairs.append((i, f"Q{i}", f"how do i renew my permit {i}", other, (95.0 if alike else 86.0) if i % 5 else 75.0))
+        verdicts.append((f"Q{i}", "DUPLICATE" if alike else "NOT_DUPLICATE"))
+    matches = spark.createDataFrame(pairs, "row_no long, qa_id string, new_question string, matched_question string, similarity double")
+    return matches, spark.createDataFrame(verdicts, "qa_id string, review_result string")
+
+
+def test_verdict_model_learns_held_out_verdicts_and_returns_only_the_queue(spark):
+    matches, verdicts = _made_up_matches(spark, 80)
+    known = verdicts.where("cast(substr(qa_id, 2) as int) < 50")
+    rows = models.duplicate_verdict_model(matches, known, 85.0).collect()
+    assert sorted(r.row_no for r in rows) == [i for i in range(80) if i % 5]
+    held_out = [r for r in rows if r.known_label is None]
+    assert len(held_out) == 24 and all((r.p_duplicate >= 0.5) == (r.row_no % 2 == 0) for r in held_out)
     assert [r.p_duplicate for r in rows] == sorted((r.p_duplicate for r in rows), reverse=True)
+
+
+def test_verdict_model_without_both_verdicts_orders_by_similarity(spark):
+    matches, verdicts = _made_up_matches(spark, 10)
+    for known in (verdicts.limit(0), verdicts.where("review_result = 'DUPLICATE'")):
+        rows = models.duplicate_verdict_model(matches, known, 85.0).collect()
+        assert len(rows) == 8 and all(r.p_duplicate is None for r in rows)
+        assert [r.similarity for r in rows] == sorted((r.similarity for r in rows), reverse=True)
+
+
+def test_triage_model_finds_a_planted_signal(spark):
+    # made-up tests: one category fails nearly always; every third test is not graded yet
+    rows = [(f"T{i}", "B1", "fees" if i % 2 else "hours", "WEB", f"question {i}", "some answer", "ANSWERED",
+             None if i % 3 == 0 else "FAIL" if i % 2 and i % 11 else "PASS") for i in range(120)]
+    tests = spark.createDataFrame(rows, "test_id string, batch_id string, category string, source_type string, "
+                                        "question string, answer_raw string, chatbot_result string, evaluation string")
+    scored = models.evaluation_triage_model(tests).collect()
+    assert len(scored) == 40 and all((r.p_fail >= 0.5) == (r.category == "fees") for r in scored)
