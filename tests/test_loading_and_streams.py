@@ -122,6 +122,9 @@ def test_clean_attempt_log_restart_has_no_duplicates(spark):
     start_clean_log(spark, os.path.join(src, "*", "*.parquet"), target, target + "-ck").awaitTermination()
     clean = read_clean_log(spark, target)
     assert clean.count() == log.select("attempt_id").distinct().count() == clean.select("attempt_id").distinct().count()
+    # a run whose progress was lost sees all files again and adds nothing
+    start_clean_log(spark, os.path.join(src, "*", "*.parquet"), target, target + "-ck2").awaitTermination()
+    assert read_clean_log(spark, target).count() == log.select("attempt_id").distinct().count()
 
 
 def test_csv_round_trip_keeps_nulls_empties_and_odd_text(spark):
