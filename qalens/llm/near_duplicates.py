@@ -8,7 +8,9 @@ and size are joined as one group. Candidates are compared on their whole sets, s
 
 Large groups of near copies would give a quadratic number of pairs. So the documents that share a
 shingle are first linked along a line and to their first one; only those that these links leave in
-different components are then compared pair by pair. No link between components is missed.
+different components are then compared pair by pair. No link between components is missed. The place
+of the first shared shingle bounds what two sets share, as all shared ones follow it in both; this
+keeps documents apart that have a long passage in common and just too much text of their own.
 """
 
 from __future__ import annotations
@@ -103,10 +105,14 @@ class Order:
 
     def prefix(self, shingles: np.ndarray) -> np.ndarray:
         """The first n - ceil(t n) + 1 of the sorted ``shingles`` in the common order."""
-        length = len(shingles) + 1 + -PERCENT * len(shingles) // 100
+        length = prefix_length(len(shingles))
         return shingles[np.argsort(self.frequencies[shingles >> self.shift], kind="stable")[:length]]
 
 
+def prefix_length(n):
+    return n + 1 + -PERCENT * n // 100
+
+
 def lead_length(n: int) -> int:
     """Length of the part of a prefix that a set of ``n`` shingles must share with any set as large or larger."""
     return n + 1 + -2 * PERCENT * n // (100 + PERCENT)
@@ -145,7 +151,7 @@ def _signatures_and_prefixes(docs: DataFrame, order: Broadcast, n_buckets: int)
     and size) and a ``sketch``. Prefix shingles of every slice of rows are dealt out to buckets and
     packed into one row for each. Within a slice, documents of one group send their prefix once.
     ``members`` says to which groups the ``shingles`` of a row belong, as runs, and how many of a
-    run are leading ones.
+    run are leading ones; ``places`` has each shingle's place in its prefix, in 256ths rounded down.
     """
 
     def build(batch: pa.RecordBatch) -> dict:
@@ -159,56 +165,63 @@ def _signatures_and_prefixes(docs: DataFrame, order: Broadcast, n_buckets: int)
         signed = batch["doc_id"].to_pylist(), list(map(len, sets)), list(map(_digest, sets)), groups, list(map(_sketch, sets))
         packed = _pack(prefixes, n_buckets)
         columns = [values + [None] * len(packed[0]) for values in signed] + [[None] * len(sets) + values for values in packed]
-        return dict(zip(("doc_id", "n", "set", "grp", "sketch", "bucket", "shingles", "members"), columns))
+        return dict(zip(("doc_id", "n", "set", "grp", "sketch", "bucket", "shingles", "places", "members"), columns))
 
-    schema = "doc_id long, n long, set long, grp long, sketch binary, bucket int, shingles binary, members binary"
+    schema = "doc_id long, n long, set long, grp long, sketch binary, bucket int, shingles binary, places binary, members binary"
     both = materialize(map_slices(docs.select(F.col("doc_id").cast("long"), "text"), build, schema))
     signed = both.where("bucket is null").select("doc_id", "n", "set", "grp", "sketch")
-    return signed, both.where("bucket is not null").select("bucket", "shingles", "members")
+    return signed, both.where("bucket is not null").select("bucket", "shingles", "places", "members")
 
 
 MEMBER = np.dtype([("grp", np.int64), ("n", np.int32), ("run", np.int32), ("lead", np.int32)])
 
 
-def _pack(prefixes: dict[int, tuple[int, np.ndarray]], n_buckets: int) -> tuple[list[int], list[bytes], list[bytes]]:
+def _pack(prefixes: dict[int, tuple[int, np.ndarray]], n_buckets: int) -> tuple[list[int], list[bytes], list[bytes], list[bytes]]:
     if not prefixes:
-        return [], [], []
+        return [], [], [], []
     lengths = [len(p) for _, p in prefixes.values()]
     shingles = np.concatenate([p for _, p in prefixes.values()])
     owner = np.repeat(np.arange(len(prefixes)), lengths)
     leads = np.concatenate([np.arange(len(p)) < lead_length(n) for n, p in prefixes.values()])
+    places = np.concatenate([256 * np.arange(n) // n for n in lengths]).astype(np.uint8)
     bucket = (shingles % np.uint64(n_buckets)).astype(np.int64)
     by_bucket = np.argsort(bucket, kind="stable")
-    shingles, owner, bucket, leads = shingles[by_bucket], owner[by_bucket], bucket[by_bucket], leads[by_bucket]
+    shingles, owner, bucket, leads, places = (x[by_bucket] for x in (shingles, owner, bucket, leads, places))
     grp, size = np.array(list(prefixes), np.int64), np.array([n for n, _ in prefixes.values()], np.int32)
     starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-    packed, members = [], []
+    packed, placed, members = [], [], []
     for start, end in zip(starts, [*starts[1:], len(bucket)]):
         own, first, run = np.unique(owner[start:end], return_index=True, return_counts=True)  # owners ascend within a bucket
         table = np.empty(len(own), MEMBER)
         table["grp"], table["n"], table["run"] = grp[own], size[own], run
         table["lead"] = np.add.reduceat(leads[start:end], first, dtype=np.int32)  # they come first in each run
-        packed.append(shingles[start:end].tobytes()), members.append(table.tobytes())
-    return bucket[starts].tolist(), packed, members
+        packed.append(shingles[start:end].tobytes()), placed.append(places[start:end].tobytes()), members.append(table.tobytes())
+    return bucket[starts].tolist(), packed, placed, members
 
 
 def _meetings(packed: DataFrame) -> DataFrame:
-    """``shingle``, ``grp``, ``n`` and ``lead`` of all groups that share a prefix shingle with another group."""
+    """``shingle``, ``grp``, ``n``, ``lead`` and ``rest`` of all groups that share a prefix shingle with another group.
+
+    ``rest`` is the number of the set's shingles from this one on, or slightly more in very large sets.
+    """
 
     def meet(table: pa.Table) -> pa.Table:
         shingles = np.concatenate([np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()])
+        places = np.concatenate([np.frombuffer(x, np.uint8) for x in table["places"].to_pylist()])
         members = np.concatenate([np.frombuffer(x, MEMBER) for x in table["members"].to_pylist()])
         owner = np.repeat(np.arange(len(members), dtype=np.int32), members["run"])
         begins = np.cumsum(members["run"]) - members["run"]
         lead = np.arange(len(shingles)) < (begins + members["lead"])[owner]
         order = np.argsort(shingles, kind="stable")
-        shingles, owner, lead = shingles[order], owner[order], lead[order]
+        shingles, owner, lead, places = shingles[order], owner[order], lead[order], places[order]
         same = shingles[1:] == shingles[:-1]
         kept = np.append(same, False) | np.append(False, same)
         who = members[owner[kept]]
-        return pa.table({"shingle": shingles[kept].view(np.int64), "grp": np.ascontiguousarray(who["grp"]), "n": who["n"].astype(np.int64), "lead": lead[kept]})
+        n = who["n"].astype(np.int64)
+        rest = n + -places[kept].astype(np.int64) * prefix_length(n) // 256
+        return pa.table({"shingle": shingles[kept].view(np.int64), "grp": np.ascontiguousarray(who["grp"]), "n": n, "lead": lead[kept], "rest": rest})
 
-    met = packed.groupBy("bucket").applyInArrow(meet, "shingle long, grp long, n long, lead boolean")
+    met = packed.groupBy("bucket").applyInArrow(meet, "shingle long, grp long, n long, lead boolean, rest long")
     return met.distinct()  # a group may come from several slices
 
 
@@ -305,15 +318,16 @@ def link_similar(docs: DataFrame) -> DataFrame:
     found = connected_components(_verified(pairs, classes, docs))
 
     # compare what is still apart: sets under one shingle, or in one group, in different components
-    own = several.select(F.col("grp").alias("shingle"), "grp", F.lit(True).alias("lead"), F.lit(True).alias("own"))
-    met = meetings.select("shingle", "grp", "lead", F.lit(False).alias("own")).unionByName(own)
+    own = several.select(F.col("grp").alias("shingle"), "grp", F.lit(True).alias("lead"), F.lit(None).cast("long").alias("rest"), F.lit(True).alias("own"))
+    met = meetings.select("shingle", "grp", "lead", "rest", F.lit(False).alias("own")).unionByName(own)
     met = met.join(classes.select("grp", "set", "n"), "grp").join(found.withColumnRenamed("node", "set"), "set", "left")
-    met = met.select("shingle", "own", "lead", "n", "set", F.coalesce("component", "set").alias("component"))
+    met = met.select("shingle", "own", "lead", F.coalesce("rest", "n").alias("rest"), "n", "set", F.coalesce("component", "set").alias("component"))
     split = met.groupBy("shingle", "own").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.max("lead").alias("any"))
     apart = materialize(met.join(split.where("lo != hi and any"), ["shingle", "own"], "left_semi"))
-    smaller = apart.where("lead").select("shingle", "own", F.col("n").alias("n_a"), F.col("set").alias("a"), F.col("component").alias("c_a"))
-    larger = apart.select("shingle", "own", F.col("n").alias("n_b"), F.col("set").alias("b"), F.col("component").alias("c_b"))
-    across = smaller.join(larger, ["shingle", "own"]).where((F.col("c_a") != F.col("c_b")) & (F.col("n_a") <= F.col("n_b")) & _sizes_fit(F.col("n_a"), F.col("n_b")))
+    smaller = apart.where("lead").select("shingle", "own", F.col("rest").alias("rest_a"), F.col("n").alias("n_a"), F.col("set").alias("a"), F.col("component").alias("c_a"))
+    larger = apart.select("shingle", "own", F.col("rest").alias("rest_b"), F.col("n").alias("n_b"), F.col("set").alias("b"), F.col("component").alias("c_b"))
+    enough = F.least("rest_a", "rest_b") * (100 + PERCENT) >= (F.col("n_a") + F.col("n_b")) * PERCENT
+    across = smaller.join(larger, ["shingle", "own"]).where((F.col("c_a") != F.col("c_b")) & (F.col("n_a") <= F.col("n_b")) & _sizes_fit(F.col("n_a"), F.col("n_b")) & enough)
     rest = _ordered(across).join(pairs, ["a", "b"], "left_anti")
     more = _verified(rest, classes, docs)
     if not more.isEmpty():
