@@ -66,6 +66,16 @@ def test_benchmark_passages_are_found_reworded(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(7, 1), (50, 1)}
 
 
+def test_benchmark_passages_are_found_however_common(spark):
+    item, everyday = words(7, 30), words(8, 12)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(everyday)), (3, "absent words")], "item_id long, text string")
+    for n in (60, 3000):  # every third text holds one item, and all of them hold the words of the other
+        texts = [words(1000 + i, 30) + (item if i % 3 == 0 else []) + (everyday if i == 1 else everyday[::-1]) for i in range(n)]
+        table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+        found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_passages(table, benchmark).collect()}
+        assert found == {(1, 2), *((i, 1) for i in range(0, n, 3))}
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://A.example.net/en/x", "http://b.net/", "x://example.com/de/1", "no url", None, "http://adult-x.org/a", "http://m.org/fr/?q", "http://notexample.com/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
