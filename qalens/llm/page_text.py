@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -103,23 +102,23 @@ def branch_importance(pages: DataFrame) -> DataFrame:
 
     Content importance is the entropy of the branch's texts over its pages, presentation importance
     that of its numbers of blocks, each as a share of the highest possible entropy. The larger counts.
+    Copies of a page count once: they say nothing about what the site repeats on different pages.
     """
 
     def features(batch: pa.RecordBatch) -> dict:
-        seen: Counter = Counter()
-        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+        rows = []
+        for host, page in dict.fromkeys(zip(batch["host"].to_pylist(), batch["html"].to_pylist())):
             texts: dict[str, list[str]] = {}
             for branch, line in page_blocks((page or b"").decode()):
                 if not branch.side:
                     texts.setdefault(branch.path, []).append(line)
-            for path, lines in texts.items():
-                seen[host, path, "content", xxhash.xxh3_64_intdigest("\n".join(lines)) >> 1] += 1
-                seen[host, path, "layout", len(lines)] += 1
-        host, path, kind, feature = zip(*seen) if seen else ((),) * 4
-        return {"host": host, "path": path, "kind": kind, "feature": feature, "pages": list(seen.values())}
-
-    counts = map_slices(pages.select("host", "html"), features, "host string, path string, kind string, feature long, pages long")
-    counts = counts.groupBy("host", "path", "kind", "feature").agg(F.sum("pages").alias("n"))
+            key = xxhash.xxh3_64_intdigest(page or b"") >> 1
+            rows += [(host, path, key, xxhash.xxh3_64_intdigest("\n".join(lines)) >> 1, len(lines)) for path, lines in texts.items()]
+        return dict(zip(("host", "path", "page", "content", "layout"), zip(*rows) if rows else ((),) * 5))
+
+    found = map_slices(pages.select("host", "html"), features, "host string, path string, page long, content long, layout long")
+    found = found.groupBy("host", "path", "page").agg(F.max("content").alias("content"), F.max("layout").alias("layout"))
+    counts = found.unpivot(["host", "path"], ["content", "layout"], "kind", "feature").groupBy("host", "path", "kind", "feature").agg(F.count("*").alias("n"))
     n = F.sum("n")
     entropy = F.log(n) - F.sum(F.col("n") * F.log("n")) / n
     spread = counts.groupBy("host", "path", "kind").agg(n.alias("n"), (entropy / F.log(n)).alias("importance"))

@@ -91,6 +91,15 @@ def test_pages_lose_what_their_site_repeats(spark):
     assert found == {**{i: f"Story {i} & more\n\nIts end {i * i}" for i in range(9)}, 9: ""}
 
 
+def test_pages_keep_text_that_only_copies_repeat(spark):
+    page = lambda i: f"<article><p>Story {i}</p><ul><li>{'<li>'.join(f'Point {i} {k}' for k in range(i % 7 + 1))}</ul></article>"
+    copy = "<article><p>Copied story</p><blockquote>Its quote</blockquote></article>"
+    rows = [(i, f"http://h.example/{i}", page(i) if i < 12 else copy) for i in range(120)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i].startswith(f"Story {i}\n\nPoint {i} 0") for i in range(12))
+    assert {found[i] for i in range(12, 120)} == {"Copied story\n\nIts quote"}
+
+
 def test_attention_model_learns_context():
     ids = np.tile([3, 1, 2, 0], 500)
     model = AttentionModel(5, 4, np.bincount(ids, minlength=5).astype(np.float32))
