@@ -1,10 +1,12 @@
 """Corpus operators on small made-up tables with NULLs, empty texts, repeated rows and copies."""
 
+import base64
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from qalens.llm import decontamination, mixing, near_duplicates, page_text, quality_rules, sharding, url_filter
+from qalens.llm import decontamination, mixing, near_duplicates, page_text, quality_rules, sharding, text_likelihood, url_filter
 from qalens.llm.attention_model import AttentionModel
 from qalens.llm.words import word_hashes
 
@@ -125,3 +127,26 @@ def test_no_link_is_lost_among_texts_that_share_passages(spark):
             break
     assert 1 < len(set(least)) < len(sets)
     assert {r.doc_id: r.component_id for r in near_duplicates.link_similar(table).collect()} == dict(enumerate(least))
+
+
+def test_a_word_that_is_everywhere_is_sent_once_for_each_slice(spark, monkeypatch):
+    size = text_likelihood.SUBWORDS + 2
+    untrained = AttentionModel(size, size - 1, np.ones(size, np.float32))
+    vocabulary = b"\n".join(base64.b64encode(bytes([i])) + b" %d" % i for i in range(256))
+    monkeypatch.setattr(text_likelihood, "train_model", lambda docs, vocabulary: (untrained, {i: i for i in range(256)}))
+    table = spark.createDataFrame([(i, "a " * 3000 + f"b{i}") for i in range(40)] + [(40, None)], "doc_id long, text string").repartition(2)
+    sent = []
+    add_up = text_likelihood._add_up
+    monkeypatch.setattr(text_likelihood, "_add_up", lambda dealt: sent.append(dealt) or add_up(dealt))
+    found = {r.doc_id: r for r in text_likelihood.score_texts(table, vocabulary).collect()}
+    n_train = sum(r.n_tokens for r in found.values() if not r.held_out)
+    n_docs = sum(not r.held_out for r in found.values())
+    assert len(found) == 41 and found[0].train_tokens == n_train and found[40].n_tokens == 1
+    different = n_docs - (not found[40].held_out) + 2
+    log = lambda c: np.log10((c + 0.1) / (n_train + 0.1 * (different + 1)))
+    for i in range(40):
+        own = not found[i].held_out
+        assert found[i].n_known == 3001 + own
+        assert found[i].base_score == pytest.approx(3000 * log(3000 * (n_docs - (not found[40].held_out))) + log(own) + log(n_docs))
+    largest = sent[0].where("bucket is not null").agg(F.max(F.octet_length("words") + F.octet_length("counts"))).first()[0]
+    assert largest <= 12 * 42
