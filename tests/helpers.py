@@ -10,7 +10,7 @@ import duckdb
 
 PROJECT_TABLES = [
     "qa_candidates", "qa_existing_2024", "qa_existing_2025", "review_verdicts", "test_exports",
-    "chatbot_tests", "collection_attempts", "failure_routes",
+    "chatbot_tests", "collection_attempts", "failure_routes", "answer_sources", "reviewed_matches", "documents",
 ]
 
 
