@@ -95,8 +95,8 @@ def fuzzy_best_match(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fuzzy_match_approximate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best matches where a few misses would do; the exact search serves, as no cheaper one bounds its misses."""
-    return fuzzy_best_match(spark, tables_dir)
+    """Best matches by a cheaper search that may miss a few; for corpora too large for the exact one."""
+    return fuzzy.fuzzy_best_match(_cands(spark, tables_dir), _corpus(spark, tables_dir), FUZZY_THRESHOLD, exact=False)
 
 
 def _final_qa(spark: SparkSession, tables_dir: str) -> DataFrame:

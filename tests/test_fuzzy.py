@@ -1,9 +1,13 @@
 """The pruned best-match plan equals all-pairs scoring, on made-up rows and a sample table."""
 
+import random
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from qalens.plans import curation
-from qalens.operators import dedup, fuzzy
+from qalens.operators import characters, dedup, fuzzy
+from qalens.session import materialize
 from qalens.sources.tables import read_table
 from tests import plain_scoring as R
 from tests.helpers import tables_dir
@@ -70,19 +74,57 @@ def test_lower_threshold_still_exact(spark):
     _same(got, exp)
 
 
-def test_approximate_matches_miss_nothing(spark):
-    d = tables_dir("sf0.001")
-    _, exp = _check(spark, read_table(spark, d, "qa_candidates"), read_table(spark, d, "qa_existing_2024"),
-                    read_table(spark, d, "qa_existing_2025"))
-    _same({r.row_no: r for r in curation.fuzzy_match_approximate(spark, d).collect()}, exp)
-
-
-def test_matches_on_the_larger_table_have_their_score(spark):
-    found = curation.fuzzy_best_match(spark, tables_dir("sf0.1")).collect()
-    assert found
-    for g in found:
+def test_searches_agree_on_the_larger_table(spark):
+    d = tables_dir("sf0.1")
+    exact = {r.row_no: r for r in curation.fuzzy_best_match(spark, d).collect()}
+    near = {r.row_no: r for r in curation.fuzzy_match_approximate(spark, d).collect()}
+    for g in (*exact.values(), *near.values()):
         assert abs(round(R.score(g.new_question, g.matched_question), 1) - g.similarity) < 0.051
         assert g.similarity >= 85.0
+    assert near.keys() <= exact.keys()
+    assert sum(near[k].similarity == exact[k].similarity for k in near) >= 0.95 * len(exact) > 0
+
+
+def _strings(spark, name):
+    d = tables_dir(name)
+    cands, corpus = read_table(spark, d, "qa_candidates"), curation._corpus(spark, d)
+    cands = dedup.flag_existing(cands, corpus).where("NOT existing_duplicate")
+    sides = (fuzzy.token_sets(df, c).select("j", "L") for df, c in ((cands, "question_raw"), (corpus, "question")))
+    return materialize(fuzzy._sides(*sides).withColumn("id", F.monotonically_increasing_id()))
+
+
+def test_pairs_that_meet_grow_with_the_rows(spark):
+    small, large = (characters.shared_hits(_strings(spark, name), 85.0).count() for name in ("sf0.01", "sf0.1"))
+    assert 0 < large < 25 * small
+
+
+def test_sketches_find_similar_strings(spark):
+    # made-up strings: each target is a corpus string with about one character in twelve changed
+    rng = random.Random(1)
+    corpus = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz가나다라마바사아자차") for _ in range(rng.randrange(12, 60))) for _ in range(400)]
+    targets = ["".join("#" if i % 12 == 5 else c for i, c in enumerate(text)) for text in corpus]
+    rows = [(2 * i + (side == "C"), side, text, len(text)) for side, texts in (("T", targets), ("C", corpus)) for i, text in enumerate(texts)]
+    strings = spark.createDataFrame(rows, "id long, side string, j string, L int")
+    met = {(r.t, r.c) for r in characters.sketched_pairs(strings, 85.0).collect()}
+    assert sum((2 * i, 2 * i + 1) in met for i in range(400)) >= 390
+    assert len(met) < 400 * 40
+    exact = {(r.t, r.c) for r in characters.sharing_pairs(strings, 85.0).collect()}
+    assert all((2 * i, 2 * i + 1) in exact for i in range(400))
+
+
+def test_frequent_combinations_lose_no_pair(spark, monkeypatch):
+    # made-up strings over few letters, so that all combinations are frequent and grow to full length
+    rng = random.Random(2)
+    texts = sorted({"".join(rng.choice("ab") for _ in range(rng.randrange(1, 9))) for _ in range(120)})
+    rows = [(i, "TC"[i % 2], text, len(text)) for i, text in enumerate(texts)]
+    strings = spark.createDataFrame(rows, "id long, side string, j string, L int")
+    monkeypatch.setattr(characters, "PAIRS_PER_ROW", 0)
+    for t in (60.0, 85.0):
+        met = {(r.t, r.c) for r in characters.sharing_pairs(strings, t).collect()}
+        for i, _, a, _ in rows[::2]:
+            for k, _, b, _ in rows[1::2]:
+                if 200 * sum((Counter(a) & Counter(b)).values()) >= t * (len(a) + len(b)):
+                    assert (i, k) in met, (a, b, t)
 
 
 def test_near_duplicate_groups_equal_union_find(spark):
@@ -118,7 +160,7 @@ def test_length_bands_of_compatible_lengths_are_adjacent(spark):
     for t in (50.0, 60.0, 85.0, 90.0, 99.0, 100.0):
         lo, hi = F.least("Lt", "Lc"), F.greatest("Lt", "Lc")
         compatible = pairs.where(lo * F.lit(200.0 - t) >= F.lit(t) * hi - fuzzy.EPS)
-        gap = F.abs(fuzzy._length_band("Lt", t) - fuzzy._length_band("Lc", t))
+        gap = F.abs(characters.length_band("Lt", t) - characters.length_band("Lc", t))
         assert compatible.where(gap > 1).count() == 0
         assert compatible.count() > 0
 
