@@ -31,7 +31,7 @@ from qalens.sources.tables import read_table
 #: Documents of a language that must hold a term.
 MIN_DOCS = 10
 #: Bytes of the prefixes that are counted before whole terms are.
-PREFIX_BYTES = (4, 8)
+PREFIX_BYTES = (6, 12)
 TOP_TERMS = 10
 #: The parts of a whole in which shares are given.
 WHOLE = 1_000_000_000
