@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from qalens.functions.text import trimmed_or_empty
+from qalens.functions.rates import pct
+from qalens.functions.similarity import round_score, similarity_score, token_set
+from qalens.functions.text import soft_text, trimmed_or_empty
 from qalens.operators import dedup
 from qalens.schemas import MANAGED_QA_COLUMNS
 
@@ -71,3 +73,27 @@ def funnel(candidates: DataFrame, corpus: DataFrame, verdicts: DataFrame | None,
     return stacked.agg(*[
         F.coalesce(F.max(F.when(F.col("metric") == n, F.col("value"))), F.lit(0)).cast("long").alias(n) for n in names
     ])
+
+
+def threshold_report(reviewed: DataFrame) -> DataFrame:
+    """What each similarity threshold from 0 to 100 would have sent to review, and missed.
+
+    ``reviewed`` has new_question, matched_question and a person's review_result. All pairs are scored once
+    and counted by whole points of similarity; the 101 counts are then added up from both ends.
+    """
+    judged = reviewed.where(F.col("review_result").isin("DUPLICATE", "NOT_DUPLICATE"))
+    tokens = (token_set(soft_text(c)) for c in ("new_question", "matched_question"))
+    points = F.floor(round_score(similarity_score(*tokens))).cast("int")
+    counts = judged.select(points.alias("threshold"), (F.col("review_result") == "DUPLICATE").alias("duplicate")).groupBy("threshold").agg(
+        F.count("*").alias("n"), F.count_if("duplicate").alias("duplicates"))
+    thresholds = reviewed.sparkSession.range(101).select(F.col("id").cast("int").alias("threshold"))
+    rows = thresholds.join(counts, "threshold", "left").na.fill(0, ["n", "duplicates"])
+    from_here = Window.orderBy("threshold").rowsBetween(0, Window.unboundedFollowing)
+    before = Window.orderBy("threshold").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.select(
+        "threshold",
+        F.sum("n").over(from_here).alias("queue_count"),
+        F.sum("duplicates").over(from_here).alias("duplicate_count"),
+        F.coalesce(F.sum("duplicates").over(before), F.lit(0)).alias("missed_count"),
+    )
+    return rows.withColumn("duplicate_share", pct("duplicate_count", "queue_count"))

@@ -118,3 +118,40 @@ def db_gap_candidates(tests: DataFrame, corpus: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("gap_count"),
         F.count_distinct("batch_id").alias("batch_count"),
     )
+
+
+def first_tests(tests: DataFrame) -> DataFrame:
+    """The first test of each question that was tested in several batches: smallest batch_id, then test_id."""
+    dated = tests.where(F.col("batch_id").isNotNull())
+    found = dated.groupBy("question").agg(F.min(F.struct("batch_id", "test_id")).alias("first"), F.max("batch_id").alias("last_batch"))
+    return found.where("first.batch_id < last_batch").select("question", "first")
+
+
+def with_retest_links(tests: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``tests`` with ``retest_of_test_id`` filled where it is NULL and the question's first test is of an earlier batch.
+
+    ``is_new`` marks the links filled here. Links that exist stay, whatever they name.
+    """
+    is_new = F.coalesce(F.col("retest_of_test_id").isNull() & (F.col("first.batch_id") < F.col("batch_id")), F.lit(False))
+    joined = tests.join(firsts, "question", "left").withColumn("is_new", is_new)
+    return joined.withColumn("retest_of_test_id", F.when(F.col("is_new"), F.col("first.test_id")).otherwise(F.col("retest_of_test_id"))).drop("first")
+
+
+def retest_queue(tests: DataFrame, answer_sources: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Failed tests, not asked again yet, whose QA row was updated after the failure.
+
+    For a knowledge gap these are the corpus rows with the same strict key, otherwise the row that gave the
+    answer. If any of them was updated later, the latest one was; so one row for each key is enough.
+    """
+    asked_again = tests.select(F.col("retest_of_test_id").alias("test_id"))
+    failed = tests.where(F.col("evaluation") == "FAIL").join(asked_again, "test_id", "left_anti")
+    is_gap = F.coalesce(F.col("failure_type") == "DB_GAP", F.lit(False))
+    updated = corpus.where(F.col("updated_at").isNotNull())
+    latest = F.max_by(F.struct(F.col("row_no").alias("qa_row_no"), "updated_at"), F.struct("updated_at", -F.col("row_no"))).alias("qa")
+    by_key = updated.groupBy(strict_key("question").alias("key")).agg(latest).where("key <> ''")
+    gaps = failed.where(is_gap).withColumn("key", strict_key("question")).join(by_key, "key")
+    by_row = updated.groupBy(F.col("row_no").alias("row_no_2025")).agg(latest)
+    others = failed.where(~is_gap).join(answer_sources.select("test_id", "row_no_2025"), "test_id").join(by_row, "row_no_2025")
+    columns = ["test_id", "batch_id", "question", "failure_type", "tested_at", "qa"]
+    found = gaps.select(*columns).unionByName(others.select(*columns)).where("qa.updated_at > tested_at")
+    return found.select(*columns[:-1], "qa.*")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from qalens.operators import checks
 from qalens.operators.profile import keep_first, with_derived_batch
-from qalens.schemas import STORED_COLUMNS, STORED_LENGTH_LIMITS
+from qalens.schemas import CHATBOT_TESTS, STORED_COLUMNS, STORED_DEFAULTS, STORED_LENGTH_LIMITS
 
 KEY = ("batch_id", "question")
 
@@ -79,11 +79,11 @@ def gate_violations(exports: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def as_stored_rows(rows: DataFrame) -> DataFrame:
-    """New rows in the stored table's layout: collection succeeded, no retest link."""
-    return rows.withColumns({
-        "collection_status": F.lit("SUCCESS"),
-        "retest_of_test_id": F.lit(None).cast("string"),
-    }).select(*STORED_COLUMNS)
+    """Rows in the stored table's layout: a column that ``rows`` lack takes its default, others stay, NULLs too."""
+    return rows.select(*[
+        F.col(f.name) if f.name in rows.columns else F.lit(STORED_DEFAULTS.get(f.name)).cast(f.dataType).alias(f.name)
+        for f in CHATBOT_TESTS
+    ])
 
 
 def skip_collected(exports: DataFrame, stored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from qalens.functions.similarity import round_score, similarity_score, token_set
 from qalens.functions.text import soft_text, strict_key, trimmed_or_empty
 from qalens.operators import checks, dedup, fuzzy, profile
-from qalens.operators.curation import answered_without_id, finalize, funnel, readiness_counts as _readiness
+from qalens.operators.curation import answered_without_id, finalize, funnel, readiness_counts as _readiness, threshold_report
 from qalens.operators.reports import sorted_report
 from qalens.session import fresh_path, materialize
 from qalens.sources.tables import read_table
@@ -400,3 +400,8 @@ def run_finalize(spark: SparkSession, final_qa: DataFrame, out_dir: str) -> Data
     for name, df in audits.items():
         write_csv(df, f"{out_dir}/audits/{name}", mode="overwrite")
     return _readiness(final_qa)
+
+
+def match_threshold_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queue size and missed duplicates for each similarity threshold, judged by past reviews."""
+    return threshold_report(read_table(spark, tables_dir, "reviewed_matches"))

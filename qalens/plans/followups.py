@@ -101,3 +101,29 @@ SELECT question_norm, arg_min(question, test_id) AS example_question, COUNT(*) A
 FROM gaps WHERE question_norm <> '' AND question_norm NOT IN (SELECT k FROM keys)
 GROUP BY question_norm
 """
+
+
+RETEST_QUEUE_SQL = r"""
+WITH qa AS (
+  SELECT row_no, updated_at, regexp_replace(lower(question), '[^\p{L}\p{N}_]', '', 'g') AS key
+  FROM qa_existing_2025 WHERE updated_at IS NOT NULL),
+failed AS (
+  SELECT *, coalesce(failure_type = 'DB_GAP', false) AS is_gap,
+         regexp_replace(lower(question), '[^\p{L}\p{N}_]', '', 'g') AS key
+  FROM chatbot_tests WHERE evaluation = 'FAIL'
+  AND test_id NOT IN (SELECT retest_of_test_id FROM chatbot_tests WHERE retest_of_test_id IS NOT NULL)),
+found AS (
+  SELECT f.*, qa.row_no, qa.updated_at FROM failed f JOIN qa ON f.is_gap AND f.key = qa.key AND f.key <> ''
+  UNION ALL
+  SELECT f.*, qa.row_no, qa.updated_at FROM failed f JOIN answer_sources s USING (test_id) JOIN qa ON qa.row_no = s.row_no_2025
+  WHERE NOT f.is_gap)
+SELECT test_id, batch_id, question, failure_type, tested_at, row_no AS qa_row_no, updated_at
+FROM found WHERE updated_at > tested_at
+QUALIFY row_number() OVER (PARTITION BY test_id ORDER BY updated_at DESC, row_no) = 1
+"""
+
+
+def retest_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed tests worth asking again, as the QA row behind them has changed since."""
+    names = ("chatbot_tests", "answer_sources", "qa_existing_2025")
+    return followups.retest_queue(*(read_table(spark, tables_dir, name) for name in names))

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from qalens.operators import kpi
-from qalens.operators.reports import sorted_report
+from qalens.operators.reports import numbered_report, sorted_report
+from qalens.session import fresh_path, materialize
+from qalens.sources.csv_files import write_csv
 from qalens.sources.tables import read_table
 
 
@@ -148,3 +153,38 @@ SELECT batch_id, db_coverage_rate, answer_accuracy,
   ROUND(answer_accuracy - LAG(answer_accuracy) OVER (ORDER BY batch_id), 2) AS accuracy_change
 FROM s WHERE batch_id IS NOT NULL
 """
+
+
+RATES = ("collection_success_rate", "db_coverage_rate", "answer_accuracy", "evaluation_progress_rate")
+
+
+def quality_report(tests: DataFrame) -> DataFrame:
+    """Lines of the monthly quality report: report, position in it, batch_id, item and value.
+
+    Report ``evaluation`` counts verdicts, ``failure`` the causes of failures, most frequent first, and
+    ``rate`` has the four rates of each batch.
+    """
+    rate = F.inline(F.array(*(F.struct(F.lit(i).alias("place"), F.lit(name).alias("item"), F.col(name).alias("value")) for i, name in enumerate(RATES))))
+    reports = {
+        "evaluation": (kpi.evaluation_counts(tests).withColumnsRenamed({"evaluation": "item", "cnt": "value"}), ["batch_id", "item"]),
+        "failure": (kpi.failure_types(tests).withColumnsRenamed({"failure_type": "item", "fail_count": "value"}), ["batch_id", ("value", "desc"), "item"]),
+        "rate": (kpi.summary(tests).select("batch_id", rate), ["batch_id", "place"]),
+    }
+    lines = [
+        numbered_report(rows, keys).select(F.lit(name).alias("report"), "position", "batch_id", "item", F.col("value").cast("double").alias("value"))
+        for name, (rows, keys) in reports.items()
+    ]
+    return reduce(DataFrame.unionByName, lines)
+
+
+def write_quality_report(tests: DataFrame, folder: str) -> DataFrame:
+    """Write each report of ``quality_report`` to ``<folder>/<report>`` as CSV, lines in order; returns all lines."""
+    lines = materialize(quality_report(tests))
+    for name in ("evaluation", "failure", "rate"):
+        write_csv(lines.where(F.col("report") == name).drop("report").orderBy("position"), f"{folder}/{name}")
+    return lines
+
+
+def publish_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality report of all stored tests, written to a new folder in the shared scratch area."""
+    return write_quality_report(_tests(spark, tables_dir), fresh_path(spark, "quality-report"))

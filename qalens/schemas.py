@@ -60,6 +60,15 @@ FUZZY_REVIEW = _struct(
     ("similarity", T.DoubleType()), ("review_result", S), ("review_note", S),
 )
 
+ANSWER_SOURCES = _struct(
+    ("test_id", S), ("row_no_2024", L), ("row_no_2025", L), ("match_score", T.DoubleType()), ("match_mode", S),
+)
+
+REVIEWED_MATCHES = _struct(
+    ("row_no", L), ("qa_id", S), ("new_question", S), ("matched_question", S), ("source_db", S),
+    ("review_result", S), ("reviewer", S), ("reviewed_at", NTZ),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "qa_candidates": QA_CANDIDATES,
     "qa_existing_2024": QA_EXISTING_2024,
@@ -69,11 +78,16 @@ SCHEMAS: dict[str, T.StructType] = {
     "chatbot_tests": CHATBOT_TESTS,
     "collection_attempts": COLLECTION_ATTEMPTS,
     "failure_routes": FAILURE_ROUTES,
+    "answer_sources": ANSWER_SOURCES,
+    "reviewed_matches": REVIEWED_MATCHES,
 }
 
 # Columns of the stored test table, in table order.
 STORED_COLUMNS = [f.name for f in CHATBOT_TESTS.fields]
 
+# What a column of the stored test table holds if an input lacks it; NULL unless stated.
+STORED_DEFAULTS = {"collection_status": "SUCCESS"}
+
 # Allowed values of chatbot_tests.evaluation (NULL is also allowed).
 EVALUATIONS = ["PASS", "PARTIAL", "FAIL", "REVIEW"]
 

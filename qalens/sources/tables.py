@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from qalens.schemas import SCHEMAS
+from qalens.schemas import CHATBOT_TESTS, SCHEMAS, STORED_COLUMNS
+from qalens.sources.versions import read_version
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -20,7 +21,5 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_stored_tests(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored test table (a Parquet folder, possibly partitioned by batch_id)."""
-    from qalens.schemas import CHATBOT_TESTS, STORED_COLUMNS
-
-    return spark.read.schema(CHATBOT_TESTS).parquet(path).select(*STORED_COLUMNS)
+    """Read the current version of a stored test table (see ``versions``), or a plain Parquet folder."""
+    return read_version(spark, path, CHATBOT_TESTS).select(*STORED_COLUMNS)

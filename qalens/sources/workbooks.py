@@ -14,6 +14,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -27,8 +28,10 @@ NS = {
 }
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
-#: Built-in number formats that show a date.
-DATE_FORMATS = frozenset((14, 15, 16, 17, 22))
+#: Built-in number formats that show a date: everywhere, and in East Asian workbooks.
+DATE_FORMATS = frozenset((14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 34, 35, 36, 50, 51, 52, 53, 54, 55, 56, 57, 58))
+#: Rows that are handed on at once.
+ROWS_AT_ONCE = 10_000
 #: Parts of a number format that are shown as they are or only set colour and locale.
 _LITERAL = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
 
@@ -62,59 +65,74 @@ def date_text(when: datetime) -> str:
     return when.strftime("%Y-%m-%d %H:%M:%S").removesuffix(" 00:00:00")
 
 
-def decode_first_sheet(content: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet as lists of cell texts (None for empty cells), header first."""
+def _elements(stream, tag: str) -> Iterator[ET.Element]:
+    """Each ``tag`` element of an XML stream, forgotten once the next one is asked for."""
+    events = ET.iterparse(stream, events=("start", "end"))
+    parents = []
+    for event, el in events:
+        if event == "start":
+            parents.append(el)
+            continue
+        parents.pop()
+        if el.tag == f"{{{NS['m']}}}{tag}":
+            yield el
+            parents[-1].clear()
+
+
+def _first_sheet(z: zipfile.ZipFile, workbook: ET.Element) -> str:
+    rid = workbook.find("m:sheets/m:sheet", NS).get(f"{{{NS['r']}}}id")
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.findall("pr:Relationship", NS) if r.get("Id") == rid).lstrip("/")
+    return target if target.startswith("xl/") else "xl/" + target
+
+
+def decode_first_sheet(content: bytes) -> Iterator[list[str | None]]:
+    """Rows of the first sheet as lists of cell texts (None for empty cells), header first.
+
+    The sheet is parsed row by row, so memory holds one row and the workbook's table of shared texts.
+    Rows are at least as long as the header.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        sheet = wb.find("m:sheets/m:sheet", NS)
-        rid = sheet.get(f"{{{NS['r']}}}id")
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels.findall("pr:Relationship", NS) if r.get("Id") == rid)
-        target = target.lstrip("/")
-        sheet_path = target if target.startswith("xl/") else "xl/" + target
+        workbook = ET.fromstring(z.read("xl/workbook.xml"))
+        settings = workbook.find("m:workbookPr", NS)
+        from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+        day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+        dates = date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in z.namelist() else set()
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in sst.findall("m:si", NS)]
-        root = ET.fromstring(z.read(sheet_path))
-        dates = date_styles(z.read("xl/styles.xml")) if "xl/styles.xml" in z.namelist() else set()
-    settings = wb.find("m:workbookPr", NS)
-    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
-    day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
-    rows: dict[int, dict[int, str | None]] = {}
-    for row in root.iter(f"{{{NS['m']}}}row"):
-        rnum = int(row.get("r"))
-        cells: dict[int, str | None] = {}
-        for i, c in enumerate(row.findall("m:c", NS)):
-            ref = c.get("r")
-            col = _col_index(_REF.match(ref).group(1)) if ref else i
-            kind = c.get("t", "n")
-            v = c.find("m:v", NS)
-            if kind == "s":
-                value = shared[int(v.text)] if v is not None else None
-            elif kind == "inlineStr":
-                is_el = c.find("m:is", NS)
-                value = _text(is_el) if is_el is not None else None
-            elif kind == "b":
-                value = None if v is None else ("TRUE" if v.text == "1" else "FALSE")
-            elif v is None:
-                value = None
-            elif kind == "str":
-                value = v.text or ""
-            elif kind == "d":
-                value = date_text(datetime.fromisoformat(v.text))
-            elif kind == "n" and v.text and int(c.get("s", 0)) in dates:
-                value = date_text(day_zero + timedelta(seconds=round(float(v.text) * 86400)))
-            else:
-                value = v.text
-            if value is not None and kind in ("s", "inlineStr", "str"):
-                value = unescape_text(value)
-            cells[col] = value
-        rows[rnum] = cells
-    if not rows:
-        return []
-    width = max((max(c) + 1 for c in rows.values() if c), default=0)
-    return [[rows[r].get(i) for i in range(width)] for r in sorted(rows)]
+            with z.open("xl/sharedStrings.xml") as texts:
+                shared = [_text(si) for si in _elements(texts, "si")]
+        width = 0
+        with z.open(_first_sheet(z, workbook)) as sheet:
+            for row in _elements(sheet, "row"):
+                cells: dict[int, str | None] = {}
+                for i, c in enumerate(row.findall("m:c", NS)):
+                    ref = c.get("r")
+                    cells[_col_index(_REF.match(ref).group(1)) if ref else i] = _cell_text(c, shared, dates, day_zero)
+                width = width or max(cells, default=-1) + 1
+                yield [cells.get(i) for i in range(max(width, max(cells, default=-1) + 1))]
+
+
+def _cell_text(c: ET.Element, shared: list[str], dates: set[int], day_zero: datetime) -> str | None:
+    """Text of a cell; None if it is empty."""
+    kind = c.get("t", "n")
+    if kind == "inlineStr":
+        text = c.find("m:is", NS)
+        return None if text is None else unescape_text(_text(text))
+    v = c.find("m:v", NS)
+    if v is None:
+        return None
+    if kind == "s":
+        return unescape_text(shared[int(v.text)])
+    if kind == "str":
+        return unescape_text(v.text or "")
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    if kind == "d":
+        return date_text(datetime.fromisoformat(v.text))
+    if kind == "n" and v.text and int(c.get("s", 0)) in dates:
+        return date_text(day_zero + timedelta(seconds=round(float(v.text) * 86400)))
+    return v.text
 
 
 def _convert(value: str | None, dtype: T.DataType):
@@ -126,6 +144,8 @@ def _convert(value: str | None, dtype: T.DataType):
         return int(float(value)) if ("." in value or "E" in value or "e" in value) else int(value)
     if isinstance(dtype, T.DoubleType):
         return float(value)
+    if isinstance(dtype, T.TimestampNTZType):
+        return datetime.fromisoformat(value)
     return value
 
 
@@ -141,19 +161,15 @@ def read_workbooks(spark: SparkSession, folder: str, schema: T.StructType, patte
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 rows = decode_first_sheet(bytes(content))
-                if not rows:
-                    continue
-                header = [h or "" for h in rows[0]]
+                header = [h or "" for h in next(rows, [])]
                 pos = {name: header.index(name) for name, _ in fields if name in header}
-                records = []
-                for n, r in enumerate(rows[1:], start=1):
-                    rec = {name: (_convert(r[pos[name]], dt) if name in pos and pos[name] < len(r) else None)
-                           for name, dt in fields}
-                    rec["source_file"] = path
-                    rec["sheet_row"] = n
-                    records.append(rec)
-                if records:
-                    yield pd.DataFrame.from_records(records, columns=out_schema.names)
+                numbered = enumerate(rows, start=1)
+                while part := list(islice(numbered, ROWS_AT_ONCE)):
+                    yield pd.DataFrame({
+                        **{name: pd.Series([_convert(r[pos[name]], dt) if name in pos else None for _, r in part], dtype=object) for name, dt in fields},
+                        "source_file": path,
+                        "sheet_row": [n for n, _ in part],
+                    })
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
     return files.mapInPandas(decode, out_schema)

@@ -11,13 +11,13 @@ MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def workbook(cells: str) -> bytes:
-    head = "".join(f'<c r="{c}1" t="inlineStr"><is><t>{name}</t></is></c>' for c, name in zip("ABCD", ("row_no", "test_id", "batch_id", "note")))
+def workbook(cells: str, last: str = "note") -> bytes:
+    head = "".join(f'<c r="{c}1" t="inlineStr"><is><t>{name}</t></is></c>' for c, name in zip("ABCD", ("row_no", "test_id", "batch_id", last)))
     files = {
         "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINKS}"><sheets><sheet name="s" sheetId="1" r:id="r1"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="r1" Target="worksheets/sheet1.xml"/></Relationships>',
         "xl/styles.xml": f'<styleSheet {MAIN}><numFmts><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd"/><numFmt numFmtId="165" formatCode="[Red]0.0&quot; days&quot;"/></numFmts>'
-        '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>',
+        '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/><xf numFmtId="31"/></cellXfs></styleSheet>',
         "xl/worksheets/sheet1.xml": f'<worksheet {MAIN}><sheetData><row r="1">{head}</row>{cells}</sheetData></worksheet>',
     }
     out = io.BytesIO()
@@ -34,7 +34,14 @@ CELLS = (
 
 
 def test_date_cells_become_date_texts():
-    assert decode_first_sheet(workbook(CELLS))[1:] == [["1", "", "2026-07-01", None], ["2", "007", "2026-07-01 12:00:00", "2.5"]]
+    assert list(decode_first_sheet(workbook(CELLS)))[1:] == [["1", "", "2026-07-01", None], ["2", "007", "2026-07-01 12:00:00", "2.5"]]
+
+
+def test_large_sheets_are_read_in_parts(spark, tmp_path, monkeypatch):
+    rows = "".join(f'<row r="{n}"><c r="A{n}"><v>{n}</v></c></row>' for n in range(2, 25_002))
+    (tmp_path / "made-up.xlsx").write_bytes(workbook(rows))
+    got = read_workbooks(spark, str(tmp_path), TEST_EXPORTS).select("row_no", "sheet_row").collect()
+    assert sorted(tuple(r) for r in got) == [(n + 1, n) for n in range(1, 25_001)]
 
 
 def test_dates_parse_and_empty_text_stays(spark, tmp_path):
