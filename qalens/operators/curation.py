@@ -39,40 +39,32 @@ def answered_without_id(candidates: DataFrame) -> DataFrame:
         "row_no", "qa_id", "source_id", "question_raw", ans.alias("answer_clean"))
 
 
+FUNNEL = ["existing_count", "new_count", "internal_dup_rows", "empty_count", "exact_dup_count",
+          "fuzzy_candidate_count", "human_dup_ids", "human_removed_rows", "final_count"]
+
+
 def funnel(candidates: DataFrame, corpus: DataFrame, verdicts: DataFrame | None, fuzzy_rows: DataFrame) -> DataFrame:
     """One-row funnel of a curation run.
 
-    Each figure is a one-row aggregate; they are stacked as (metric, value) rows and pivoted in a
-    final global aggregate, so no cross join is needed.
+    The candidates are flagged once and counted in one aggregate. It and the counts of the other tables
+    are stacked as (metric, value) rows and pivoted in a final global aggregate, so no cross join is needed.
     """
-    flagged = dedup.flag_existing(candidates, corpus)
-    ids = dedup.review_duplicate_ids(verdicts) if verdicts is not None else None
-    internal = dedup.internal_duplicates(candidates)
-    final = dedup.curate(candidates, corpus, verdicts)
-
-    def one(name: str, df: DataFrame, agg=None) -> DataFrame:
-        a = agg if agg is not None else F.count(F.lit(1))
-        return df.agg(a.cast("long").alias("value")).select(F.lit(name).alias("metric"), "value")
-
-    parts = [
-        one("existing_count", corpus),
-        one("new_count", candidates),
-        one("internal_dup_rows", internal),
-        one("empty_count", flagged, F.count_if(F.col("question_norm") == "")),
-        one("exact_dup_count", flagged, F.count_if(F.col("existing_duplicate"))),
-        one("fuzzy_candidate_count", fuzzy_rows),
-        one("final_count", final),
-    ]
-    if ids is not None:
-        not_exact = flagged.where(~F.col("existing_duplicate"))
-        removed = not_exact.join(ids, not_exact["qa_id"].eqNullSafe(ids["qa_id"]), "left_semi")
-        parts += [one("human_dup_ids", ids), one("human_removed_rows", removed)]
+    flagged = dedup.flag_existing(candidates, corpus).select("qa_id", "question_norm", "existing_duplicate")
+    ids = dedup.review_duplicate_ids(verdicts) if verdicts is not None else candidates.select("qa_id").limit(0)
+    ids = ids.select(F.col("qa_id").alias("_id"), F.lit(True).alias("_human"))
+    kept, human = ~F.col("existing_duplicate"), F.col("_human").isNotNull()
+    counts = flagged.join(ids, F.col("qa_id").eqNullSafe(F.col("_id")), "left").agg(
+        F.count("*").alias("new_count"),
+        F.count_if(F.col("question_norm") == "").alias("empty_count"),
+        F.count_if("existing_duplicate").alias("exact_dup_count"),
+        F.count_if(kept & human).alias("human_removed_rows"),
+        F.count_if(kept & ~human).alias("final_count"),
+    )
+    parts = [counts.unpivot([], counts.columns, "metric", "value")]
+    others = {"existing_count": corpus, "internal_dup_rows": dedup.internal_duplicates(candidates), "fuzzy_candidate_count": fuzzy_rows, "human_dup_ids": ids}
+    parts += [df.agg(F.count("*").alias("value")).select(F.lit(name).alias("metric"), "value") for name, df in others.items()]
     stacked = reduce(DataFrame.unionByName, parts)
-    names = ["existing_count", "new_count", "internal_dup_rows", "empty_count", "exact_dup_count",
-             "fuzzy_candidate_count", "human_dup_ids", "human_removed_rows", "final_count"]
-    return stacked.agg(*[
-        F.coalesce(F.max(F.when(F.col("metric") == n, F.col("value"))), F.lit(0)).cast("long").alias(n) for n in names
-    ])
+    return stacked.agg(*[F.max(F.when(F.col("metric") == name, F.col("value"))).alias(name) for name in FUNNEL])
 
 
 def threshold_report(reviewed: DataFrame) -> DataFrame:

@@ -340,7 +340,7 @@ def run_curation(spark: SparkSession, candidates: DataFrame, corpus_2024: DataFr
                  verdicts: DataFrame | None, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Curate, write ``<out_dir>/final`` (replacing the previous output) and ``<out_dir>/funnel``.
 
-    Returns (final set as written, funnel row). Verdicts are optional; this job never writes a
+    Returns the final set and the funnel row as written. Verdicts are optional; this job never writes a
     review queue, so it cannot overwrite verdicts a person is filling in.
     """
     from qalens.sources.csv_files import read_csv
@@ -354,7 +354,7 @@ def run_curation(spark: SparkSession, candidates: DataFrame, corpus_2024: DataFr
     from pyspark.sql import types as T
 
     written = read_csv(spark, f"{out_dir}/final", T._parse_datatype_string(FINAL_QA_SCHEMA_DDL))
-    return written, report
+    return written, read_csv(spark, f"{out_dir}/funnel", report.schema)
 
 
 def read_final_sets(spark: SparkSession, out_dir: str) -> DataFrame:

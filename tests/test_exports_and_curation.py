@@ -3,7 +3,8 @@
 import pytest
 
 from qalens.plans import curation as C
-from qalens.plans import test_exports as X
+from qalens.plans import exports as X
+from qalens.schemas import TEST_EXPORTS
 from tests.helpers import assert_same_rows, df_rows, duck_rows, tables_dir
 
 CASES = [
@@ -53,3 +54,20 @@ CASES = [
 def test_matches_reference_sql(spark, folder, name, run, sql):
     d = tables_dir(folder)
     assert_same_rows(df_rows(run(spark, d)), duck_rows(sql, d))
+
+
+def test_profile_and_distinct_questions_of_a_small_export(spark, tmp_path):
+    # made-up export: a repeated key, a NULL batch, 3000 more questions in one batch
+    rows = [(0, "T0", "2026-07-01", "q"), (1, "T1", "2026/07/02", "q"), (2, "T2", None, "q")]
+    rows += [(n, f"T{n}", "2026-08-01", f"question {n % 3000}") for n in range(3, 6003)]
+    export = spark.createDataFrame([(n, t, b, None, None, q, *[None] * 6) for n, t, b, q in rows], TEST_EXPORTS)
+    export.write.parquet(str(tmp_path / "test_exports.parquet"))
+    lines = {(r.section, r.item): r.value for r in X.profile_test_export(spark, str(tmp_path)).collect()}
+    assert lines["shape", "n_rows"] == "6003" and lines["shape", "n_cols"] == "12"
+    assert lines["non_null", "batch_id"] == "6002" and lines["null", "question"] == "0"
+    assert (lines["dedup", "before_count"], lines["dedup", "after_count"], lines["dedup", "removed_count"]) == ("6003", "3002", "3001")
+    assert lines["duplicate_rows", "batch_question"] == "6002" and lines["duplicate_rows", "surplus_test_id"] == "0"
+    assert '"test_id":"T0"' in "".join(v for (section, _), v in lines.items() if section == "preview")
+    about = {r.batch_id: (r.row_count, r.approx_questions) for r in X.approx_distinct_questions(spark, str(tmp_path)).collect()}
+    assert about["B202607"] == (2, 1) and about[None] == (1, 1)
+    assert about["B202608"][0] == 6000 and abs(about["B202608"][1] - 3000) <= 60

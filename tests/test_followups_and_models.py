@@ -1,9 +1,9 @@
 """Retest chains (loops, broken links), attempt reports and the models' held-out accuracy."""
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from qalens.operators import attempts, followups, models
-from qalens.plans import models as model_jobs
 from qalens.sources.tables import read_table
 from tests.helpers import tables_dir
 
@@ -62,18 +62,31 @@ def test_latency_quantile_rank_error_is_small(spark):
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
 
 
-def test_triage_model_beats_the_majority_class_on_held_out_rows(spark):
-    tests = read_table(spark, tables_dir("sf0.1"), "chatbot_tests")
-    answered = tests.where("chatbot_result = 'ANSWERED' AND evaluation IN ('PASS', 'FAIL')")
-    train, test = answered.randomSplit([0.8, 0.2], seed=3)
-    hidden = test.withColumn("evaluation", F.lit(None).cast("string"))
-    scored = models.evaluation_triage_model(train.unionByName(hidden))
-    truth = test.select("test_id", (F.col("evaluation") == "FAIL").cast("int").alias("y"))
-    joined = scored.join(truth, "test_id")
-    acc = model_jobs.split_accuracy(joined, "p_fail", "y")
-    majority = max(truth.agg(F.avg("y")).first()[0], 1 - truth.agg(F.avg("y")).first()[0])
-    assert joined.count() == test.count()
-    assert acc >= majority - 0.02
+def _auc(scored, label):
+    return BinaryClassificationEvaluator(rawPredictionCol=label, labelCol="y").evaluate(scored)
+
+
+def test_triage_model_ranks_held_out_failures_first(spark):
+    d = tables_dir("sf0.1")
+    answered = read_table(spark, d, "chatbot_tests").where("chatbot_result = 'ANSWERED' AND evaluation IN ('PASS', 'FAIL')")
+    held_out = F.crc32("test_id") % 5 == 0
+    hidden = answered.withColumn("evaluation", F.when(~held_out, F.col("evaluation")))
+    scored = models.evaluation_triage_model(hidden, read_table(spark, d, "answer_sources"))
+    truth = answered.select("test_id", (F.col("evaluation") == "FAIL").cast("double").alias("y"))
+    assert scored.count() == answered.where(held_out).count()
+    assert _auc(scored.join(truth, "test_id"), "p_fail") > 0.7
+
+
+def test_verdict_model_ranks_held_out_duplicates_first(spark):
+    d = tables_dir("sf0.1")
+    reviewed = read_table(spark, d, "reviewed_matches")
+    held_out = F.crc32(F.col("row_no").cast("string")) % 5 == 0
+    judged = reviewed.where(held_out & F.col("review_result").isin("DUPLICATE", "NOT_DUPLICATE"))
+    queue = judged.select("row_no", F.lit(None).cast("string").alias("qa_id"), "new_question", "matched_question", F.lit(90.0).alias("similarity"))
+    scored = models.duplicate_verdict_model(queue, read_table(spark, d, "review_verdicts"), 85.0, reviewed.where(~held_out))
+    truth = judged.select("row_no", (F.col("review_result") == "DUPLICATE").cast("double").alias("y"))
+    assert scored.count() == judged.count()
+    assert _auc(scored.join(truth, "row_no"), "p_duplicate") > 0.75
 
 
 def _made_up_matches(spark, rows):
@@ -114,3 +127,24 @@ def test_triage_model_finds_a_planted_signal(spark):
                                         "question string, answer_raw string, chatbot_result string, evaluation string")
     scored = models.evaluation_triage_model(tests).collect()
     assert len(scored) == 40 and all((r.p_fail >= 0.5) == (r.category == "fees") for r in scored)
+
+
+def test_follow_up_reports_by_hand(spark):
+    # made-up tests: (id, batch, question, evaluation, failure_type, action_required, retest_of)
+    rows = [
+        ("a", "B1", "q1", "FAIL", "DB_GAP", "ADD_QA", None), ("b", "B2", "q1", "FAIL", "WRONG_MATCH", None, "a"),
+        ("c", "B2", "q2", "PASS", None, None, "b"), ("d", "B1", "Q2?", "FAIL", "DB_GAP", None, None),
+        ("e", None, "q1", "FAIL", None, None, "c"), ("f", "B2", "q 3", "FAIL", "DB_GAP", None, "gone"), ("g", "B3", "Q3", "FAIL", "DB_GAP", None, None),
+    ]
+    tests = spark.createDataFrame(rows, "test_id string, batch_id string, question string, evaluation string, failure_type string, action_required string, retest_of_test_id string")
+    tests = tests.withColumns({"category": F.lit("c"), "chatbot_result": F.lit("ANSWERED")})
+    routes = spark.createDataFrame([("DB_GAP", "ADD", "kb"), ("WRONG_MATCH", "REVISE", "search")], "failure_type string, follow_up string, owner_team string")
+    routed = followups.route_followups(tests, routes)
+    assert {r.test_id: r.follow_up for r in routed.collect()} == {"a": "ADD", "b": "REVISE", "d": "ADD", "e": None, "f": "ADD", "g": "ADD"}
+    assert {tuple(r) for r in followups.followup_backlog(routed).collect()} == {
+        ("B1", "ADD", "kb", 2, 1), ("B2", "REVISE", "search", 1, 0), (None, None, None, 1, 0), ("B2", "ADD", "kb", 1, 0), ("B3", "ADD", "kb", 1, 0)}
+    assert [tuple(r) for r in followups.recurring_failures(tests).collect()] == [("q1", 2, "B1", "B2", 1)]
+    assert {r.test_id: (r.original_batch_id, r.change) for r in followups.retest_comparison(tests).collect()} == {
+        "b": ("B1", "SAME"), "c": ("B2", "FIXED"), "e": ("B2", "REGRESSED")}
+    corpus = spark.createDataFrame([("QA2024", 1, "q2!", None), ("QA2024", 2, None, None)], "source_db string, row_no long, question string, answer string")
+    assert {tuple(r) for r in followups.db_gap_candidates(tests, corpus).collect()} == {("q1", "q1", 1, 1), ("q3", "q 3", 2, 2)}
