@@ -31,7 +31,7 @@ from qalens.sources.tables import read_table
 #: Documents of a language that must hold a term.
 MIN_DOCS = 10
 #: Bytes of the prefixes that are counted before whole terms are.
-PREFIX_BYTES = (6, 12)
+PREFIX_BYTES = (4, 8)
 TOP_TERMS = 10
 #: The parts of a whole in which shares are given.
 WHOLE = 1_000_000_000
@@ -47,15 +47,15 @@ PIECE_BYTES = 4 << 20
 MAX_CELLS = 1 << 21
 
 
-def term_counts(text: bytes) -> Counter:
-    """Occurrences of each term of one whole text."""
-    text, counts, start = text.translate(LETTERS), Counter(), 0
+def collect_terms(text: bytes, terms: Counter | set) -> Counter | set:
+    """``terms`` with all terms of one whole text: a Counter counts them, a set only holds them."""
+    text, start = text.translate(LETTERS), 0
     while start < len(text):
         end = text.find(b" ", start + PIECE_BYTES)
         end = len(text) if end < 0 else end
-        counts.update(text[start:end].split())
+        terms.update(text[start:end].split())
         start = end
-    return counts
+    return terms
 
 
 class FrequentPrefixes(dict):
@@ -92,17 +92,18 @@ def count_terms(docs: DataFrame, length: int | None, known_length: int = 0, know
 
         for batch in slices(batches):
             for lang, source, text in zip(*(batch[name].cast(pa.binary()).to_pylist() for name in ("lang", "source", "text"))):
-                counts = term_counts(text)
+                found = collect_terms(text, set() if length else Counter())
+                terms = found
                 if known:
                     if lang not in frequent:
                         frequent[lang] = FrequentPrefixes(lang, known.value)
                     alive = frequent[lang]
-                    counts = {term: n for term, n in counts.items() if alive[term[:known_length]]}
+                    terms = [term for term in found if alive[term[:known_length]]]
                 if length:
-                    holders[lang, b""].update({term[:length] for term in counts})
+                    holders[lang, b""].update({term[:length] for term in terms})
                 else:
-                    holders[lang, source].update(list(counts))
-                    uses[lang, source].update(counts)
+                    holders[lang, source].update(list(terms))
+                    uses[lang, source].update({term: found[term] for term in terms})
             entries = sum(map(len, holders.values())) + sum(map(len, frequent.values()))
             if entries > MAX_ENTRIES:
                 yield from rows()
