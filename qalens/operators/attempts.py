@@ -69,3 +69,17 @@ def latency_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
         "batch_id", "success_count",
         F.col("q")[0].cast("int").alias("p50_ms"), F.col("q")[1].cast("int").alias("p95_ms"),
         F.col("q")[2].cast("int").alias("p99_ms"))
+
+
+def audit_collection_status(tests: DataFrame, clean: DataFrame) -> DataFrame:
+    """Stored tests whose collection status contradicts their attempts; tests without attempts aren't judged.
+
+    NEVER_COLLECTED: stored as SUCCESS, but no attempt succeeded. COLLECTED: stored as anything else, though one did.
+    """
+    counts = clean.groupBy("test_id").agg(
+        F.count("*").alias("attempt_count"), F.count_if(F.col("outcome") == "SUCCESS").alias("success_count"))
+    stored = F.col("collection_status").eqNullSafe("SUCCESS")
+    collected = F.col("success_count") > 0
+    finding = F.when(stored & ~collected, "NEVER_COLLECTED").when(~stored & collected, "COLLECTED")
+    judged = tests.select("test_id", "batch_id", "collection_status").join(counts, "test_id").withColumn("finding", finding)
+    return judged.where("finding is not null").select("test_id", "batch_id", "collection_status", "finding", "attempt_count", "success_count")

@@ -11,7 +11,7 @@ from qalens.functions.rates import pct
 from qalens.functions.similarity import round_score, similarity_score, token_set
 from qalens.functions.text import soft_text, trimmed_or_empty
 from qalens.operators import dedup
-from qalens.schemas import MANAGED_QA_COLUMNS
+from qalens.schemas import MANAGED_QA_COLUMNS, PUBLISHED_LABEL
 
 
 def finalize(final_qa: DataFrame) -> DataFrame:
@@ -89,3 +89,13 @@ def threshold_report(reviewed: DataFrame) -> DataFrame:
         F.coalesce(F.sum("duplicates").over(before), F.lit(0)).alias("missed_count"),
     )
     return rows.withColumn("duplicate_share", pct("duplicate_count", "queue_count"))
+
+
+def publishable_pairs(final_qa: DataFrame) -> DataFrame:
+    """The final new QA pairs that have an answer, as corpus rows of source QA_NEW.
+
+    Of pairs that share a strict key the one with the lowest row_no is taken; questions without a key are left out.
+    """
+    pairs = final_qa.select("question_norm", "row_no", trimmed_or_empty("question_raw").alias("question"), trimmed_or_empty("answer_final").alias("answer"))
+    first = pairs.where("answer <> '' and question_norm <> ''").groupBy("question_norm").agg(F.min(F.struct("row_no", "question", "answer")).alias("pair"))
+    return first.select(F.lit(PUBLISHED_LABEL).alias("source_db"), "pair.*")

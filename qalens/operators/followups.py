@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from qalens.functions.rates import pct
+from qalens.functions.similarity import round_score
 from qalens.functions.text import strict_key
-from qalens.operators.dedup import union_keys
+from qalens.operators.dedup import canonical_lookup, union_keys
+from qalens.operators.fuzzy import best_matches
 from qalens.session import materialize
 
 
@@ -155,3 +158,54 @@ def retest_queue(tests: DataFrame, answer_sources: DataFrame, corpus: DataFrame)
     columns = ["test_id", "batch_id", "question", "failure_type", "tested_at", "qa"]
     found = gaps.select(*columns).unionByName(others.select(*columns)).where("qa.updated_at > tested_at")
     return found.select(*columns[:-1], "qa.*")
+
+
+def retest_fix_rate(compared: DataFrame) -> DataFrame:
+    """Per batch of the retest: how many retested failures pass now, from the rows of ``retest_comparison``.
+
+    Retests that nobody judged PASS or FAIL count as retests but stay out of the rate.
+    """
+    verdict = F.col("evaluation")
+    counts = compared.where("original_evaluation = 'FAIL'").groupBy("batch_id").agg(
+        F.count("*").alias("retest_count"),
+        F.count_if(verdict == "PASS").alias("fixed_count"),
+        F.count_if(verdict == "FAIL").alias("still_failing_count"),
+    )
+    return counts.withColumn("fix_rate", pct("fixed_count", F.col("fixed_count") + F.col("still_failing_count")))
+
+
+def open_failures(tests: DataFrame) -> DataFrame:
+    """Questions whose last judged test failed, with the failures since their last PASS.
+
+    Tests are ordered by batch, then test id. Only questions that are still open are joined back to their failures.
+    """
+    judged = tests.where("batch_id is not null and evaluation in ('PASS', 'FAIL')").select(
+        "question", F.struct("batch_id", "test_id").alias("at"), "evaluation", "failure_type")
+    open_ = judged.groupBy("question").agg(
+        F.max(F.struct("at", "evaluation", "failure_type")).alias("last"),
+        F.max(F.when(F.col("evaluation") == "PASS", F.col("at"))).alias("last_pass"),
+    ).where("last.evaluation = 'FAIL'")
+    fails = judged.where("evaluation = 'FAIL'").select("question", "at").join(open_, "question")
+    since = fails.where(F.col("last_pass").isNull() | (F.col("at") > F.col("last_pass"))).groupBy("question").agg(
+        F.min("at.batch_id").alias("since_batch_id"), F.count("*").alias("fail_count"), F.max("last").alias("last"))
+    return since.select("question", "since_batch_id", "fail_count", F.col("last.at.test_id").alias("last_test_id"),
+                        F.col("last.at.batch_id").alias("last_batch_id"), "last.failure_type")
+
+
+def triage_knowledge_gaps(tests: DataFrame, corpus: DataFrame, threshold: float = 85.0) -> DataFrame:
+    """Unanswered questions, each with the corpus question that should have answered it, if there is one.
+
+    A question with an equal strict key matches first; only the others go through the search for similar
+    questions. With a match the chatbot's search needs work (REVISE_MATCH), else the corpus does (ADD_KNOWLEDGE).
+    """
+    gaps = tests.where("chatbot_result = 'NO_MATCH' and collection_status = 'SUCCESS'").groupBy("question").agg(F.count("*").alias("test_count"))
+    keyed = gaps.withColumn("question_norm", strict_key("question")).where("question_norm <> ''")
+    keyed = materialize(keyed.join(canonical_lookup(corpus).drop("matched_row_no"), "question_norm", "left"))
+    known = F.col("source_db").isNotNull()
+    others = keyed.where(~known).select(F.col("question").alias("question_raw"), "test_count")
+    similar = best_matches(others, corpus, threshold).select(
+        F.col("question_raw").alias("question"), "matched_question", "source_db", round_score(F.col("score")).alias("similarity"))
+    exact = keyed.where(known).select("question", "test_count", "matched_question", "source_db", F.lit(100.0).alias("similarity"))
+    rest = others.withColumnRenamed("question_raw", "question").join(similar, "question", "left")
+    follow_up = F.when(known, "REVISE_MATCH").otherwise("ADD_KNOWLEDGE").alias("follow_up")
+    return exact.unionByName(rest).select("question", "test_count", follow_up, "matched_question", "source_db", "similarity")

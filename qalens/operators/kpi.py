@@ -160,3 +160,28 @@ def batch_trend(summary_rows: DataFrame) -> DataFrame:
         F.round(F.col("db_coverage_rate") - F.lag("db_coverage_rate").over(w), 2).alias("coverage_change"),
         F.round(F.col("answer_accuracy") - F.lag("answer_accuracy").over(w), 2).alias("accuracy_change"),
     )
+
+
+#: Rates below these are low.
+LOW_COVERAGE, LOW_ACCURACY = 60, 80
+
+
+def category_alerts(summary_rows: DataFrame) -> DataFrame:
+    """Categories whose coverage or accuracy is low in a batch and in the batch just before it.
+
+    ``summary_rows`` is a summary by batch and category. The window over all batches sorts one row for each
+    batch. A category that the previous batch lacks raises no alert, and a NULL rate is never low.
+    """
+    rows = summary_rows.where("batch_id is not null").select("batch_id", "category", "db_coverage_rate", "answer_accuracy")
+    batches = rows.select("batch_id").distinct().withColumn("prev_batch_id", F.lag("batch_id").over(Window.orderBy("batch_id")))
+    before = Window.partitionBy("category").orderBy("batch_id")
+    lagged = rows.select("*", *(F.lag(c).over(before).alias(f"prev_{c}") for c in ("db_coverage_rate", "answer_accuracy")), F.lag("batch_id").over(before).alias("prev_batch_id"))
+
+    def low(rate: str, limit: int) -> Column:
+        return F.coalesce((F.col(rate) < limit) & (F.col(f"prev_{rate}") < limit), F.lit(False))
+
+    alerts = lagged.join(batches, ["batch_id", "prev_batch_id"]).withColumns(
+        {"coverage_alert": low("db_coverage_rate", LOW_COVERAGE), "accuracy_alert": low("answer_accuracy", LOW_ACCURACY)})
+    return alerts.where("coverage_alert or accuracy_alert").select(
+        "batch_id", "category", "prev_batch_id", "db_coverage_rate", "prev_db_coverage_rate", "coverage_alert",
+        "answer_accuracy", "prev_answer_accuracy", "accuracy_alert")

@@ -24,6 +24,11 @@ def attempt_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return attempts.latency_quantiles(_clean(spark, tables_dir))
 
 
+def audit_collection_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored tests whose collection status contradicts the collector's log."""
+    return attempts.audit_collection_status(read_table(spark, tables_dir, "chatbot_tests"), _clean(spark, tables_dir))
+
+
 _CLEAN_SQL = "(SELECT DISTINCT * FROM collection_attempts)"
 
 UNCOLLECTED_TESTS_SQL = f"""
@@ -49,4 +54,12 @@ SELECT batch_id, attempt_count, success_count, test_count, collected_test_count,
 FROM c
 """
 
+AUDIT_COLLECTION_STATUS_SQL = f"""
+WITH j AS (
+  SELECT t.test_id, t.batch_id, t.collection_status, COUNT(*) AS n, COUNT(*) FILTER (WHERE outcome = 'SUCCESS') AS s
+  FROM chatbot_tests t JOIN {_CLEAN_SQL} a ON a.test_id = t.test_id GROUP BY ALL)
+SELECT test_id, batch_id, collection_status, CASE WHEN s = 0 THEN 'NEVER_COLLECTED' ELSE 'COLLECTED' END AS finding, n, s
+FROM j WHERE (collection_status IS NOT DISTINCT FROM 'SUCCESS') = (s = 0)
+"""
+
 DEDUP_ATTEMPT_STREAM_SQL = f"SELECT * FROM {_CLEAN_SQL}"

@@ -32,10 +32,27 @@ def retest_chain_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return followups.retest_chain_roots(_tests(spark, tables_dir))
 
 
+def retest_fix_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of retested failures that pass now, per batch, to see whether fixes work."""
+    return followups.retest_fix_rate(retest_comparison(spark, tables_dir))
+
+
+def open_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Questions that still fail, and since which batch."""
+    return followups.open_failures(_tests(spark, tables_dir))
+
+
+def _corpus(spark, d):
+    return dedup.union_corpora(read_table(spark, d, "qa_existing_2024"), read_table(spark, d, "qa_existing_2025"))
+
+
 def db_gap_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    corpus = dedup.union_corpora(read_table(spark, tables_dir, "qa_existing_2024"),
-                                 read_table(spark, tables_dir, "qa_existing_2025"))
-    return followups.db_gap_candidates(_tests(spark, tables_dir), corpus)
+    return followups.db_gap_candidates(_tests(spark, tables_dir), _corpus(spark, tables_dir))
+
+
+def triage_knowledge_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tells unanswered questions that the corpus lacks from those whose answer was not found."""
+    return followups.triage_knowledge_gaps(_tests(spark, tables_dir), _corpus(spark, tables_dir))
 
 
 # Reference SQL (DuckDB dialect).
@@ -68,6 +85,22 @@ SELECT r.test_id, o.test_id AS original_test_id, r.batch_id, o.batch_id AS origi
 FROM chatbot_tests r JOIN chatbot_tests o ON r.retest_of_test_id = o.test_id
 """
 
+RETEST_FIX_RATE_SQL = f"""
+WITH c AS (
+  SELECT batch_id, COUNT(*) AS retests, COUNT(*) FILTER (WHERE evaluation = 'PASS') AS p, COUNT(*) FILTER (WHERE evaluation = 'FAIL') AS f
+  FROM ({RETEST_COMPARISON_SQL}) WHERE original_evaluation = 'FAIL' GROUP BY batch_id)
+SELECT *, CAST((20000*p + p + f) // NULLIF(2*(p + f), 0) AS DOUBLE) / 100 AS fix_rate FROM c
+"""
+
+OPEN_FAILURES_SQL = """
+WITH t AS (
+  SELECT *, row_number() OVER (PARTITION BY question ORDER BY batch_id, test_id) AS n
+  FROM chatbot_tests WHERE batch_id IS NOT NULL AND evaluation IN ('PASS', 'FAIL')),
+s AS (SELECT *, MAX(CASE WHEN evaluation = 'PASS' THEN n ELSE 0 END) OVER (PARTITION BY question) AS passed FROM t)
+SELECT question, arg_min(batch_id, n), COUNT(*), arg_max(test_id, n), arg_max(batch_id, n), last(failure_type ORDER BY n)
+FROM s WHERE n > passed GROUP BY question
+"""
+
 RETEST_CHAIN_ROOTS_SQL = """
 WITH RECURSIVE walk(test_id, cur, depth, path) AS (
   SELECT test_id, test_id, 0, [test_id] FROM chatbot_tests

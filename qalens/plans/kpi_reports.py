@@ -60,6 +60,12 @@ def kpi_batch_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpi.batch_trend(kpi.summary(_tests(spark, tables_dir)))
 
 
+def kpi_category_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Subject areas whose coverage or accuracy stayed low for two batches in a row."""
+    by_category = materialize(kpi.summary(_tests(spark, tables_dir), by=("batch_id", "category")))
+    return sorted_report(kpi.category_alerts(by_category), ["batch_id", "category"])
+
+
 # Reference SQL (DuckDB dialect) stating what the reports return; tests compare against it.
 _PCT = "CAST((20000*({n}) + ({d})) // NULLIF(2*({d}), 0) AS DOUBLE) / 100"
 
@@ -154,6 +160,17 @@ SELECT batch_id, db_coverage_rate, answer_accuracy,
 FROM s WHERE batch_id IS NOT NULL
 """
 
+KPI_CATEGORY_ALERTS_SQL = """
+WITH s AS (""" + KPI_BY_CATEGORY_SQL + """),
+b AS (SELECT batch_id, LAG(batch_id) OVER (ORDER BY batch_id) AS prev FROM (SELECT DISTINCT batch_id FROM s WHERE batch_id IS NOT NULL)),
+j AS (
+  SELECT s.batch_id, s.category, b.prev AS prev_batch_id, s.db_coverage_rate, p.db_coverage_rate AS prev_db_coverage_rate,
+    COALESCE(s.db_coverage_rate < 60 AND p.db_coverage_rate < 60, FALSE) AS coverage_alert, s.answer_accuracy,
+    p.answer_accuracy AS prev_answer_accuracy, COALESCE(s.answer_accuracy < 80 AND p.answer_accuracy < 80, FALSE) AS accuracy_alert
+  FROM s JOIN b USING (batch_id) JOIN s p ON p.batch_id = b.prev AND p.category IS NOT DISTINCT FROM s.category)
+SELECT * FROM j WHERE coverage_alert OR accuracy_alert
+"""
+
 
 RATES = ("collection_success_rate", "db_coverage_rate", "answer_accuracy", "evaluation_progress_rate")
 

@@ -113,3 +113,5 @@ MANAGED_QA_COLUMNS = [
 
 # Labels of the two yearly corpus files, oldest first; the order decides "first" on ties.
 CORPUS_LABELS = ["QA2024", "QA2025"]
+#: Source of the pairs that curation adds to the corpus.
+PUBLISHED_LABEL = "QA_NEW"

@@ -1,11 +1,11 @@
-"""Tables of Parquet files, partitioned by ``batch_id``, that change in one step.
+"""Tables of Parquet files, partitioned by one column, that change in one step.
 
-A change writes its rows to a new folder, ``load=<id>/batch_id=<batch>/``, which no reader looks at yet. Then
+A change writes its rows to a new folder, such as ``load=<id>/batch_id=<batch>/``, which no reader looks at yet. Then
 a small file appears below ``_versions/``: the list of all partition folders of the table's new state. Its
 rename is the switch. If a job fails before it, readers still see the old state, complete and unchanged.
 Partitions that a change doesn't touch are listed again, not copied. Earlier versions stay readable.
 
-A plain Parquet folder partitioned by ``batch_id`` is such a table without versions; the first change adds
+A plain Parquet folder partitioned by that column is such a table without versions; the first change adds
 them. There can be one writer at a time: of two, the later one fails at the switch.
 """
 
@@ -46,8 +46,8 @@ def partitions(spark: SparkSession, table: str, version: int) -> list[str]:
         return [row.value for row in spark.read.text(f"{table}/{VERSIONS}/{version:08d}").collect()]
     names = _names(spark, table)
     if any(name.endswith(".parquet") for name in names):
-        raise ValueError(f"{table} is not partitioned by batch_id")
-    return [name for name in names if name.startswith("batch_id=")]
+        raise ValueError(f"{table} is not partitioned")
+    return [name for name in names if "=" in name and not name.startswith("load=")]
 
 
 def read_version(spark: SparkSession, table: str, schema: T.StructType, version: int | None = None) -> DataFrame:
@@ -76,13 +76,13 @@ def switch(spark: SparkSession, table: str, version: int, parts: list[str]) -> N
         raise RuntimeError(f"{table} was changed by another job; nothing was changed by this one")
 
 
-def add_rows(rows: DataFrame, table: str, replace_batches: bool = False) -> None:
-    """Add ``rows`` to the table; ``replace_batches`` drops the old rows of every batch that ``rows`` has."""
+def add_rows(rows: DataFrame, table: str, replace_batches: bool = False, by: str = "batch_id") -> None:
+    """Add ``rows`` to the table, partitioned ``by`` a column; ``replace_batches`` drops the old rows of every batch that ``rows`` has."""
     spark, load = rows.sparkSession, f"load={uuid.uuid4().hex}"
     version = latest_version(spark, table)
     old = partitions(spark, table, version)
-    rows.hint("rebalance", "batch_id").write.partitionBy("batch_id").parquet(f"{table}/{load}")
-    new = [name for name in _names(spark, f"{table}/{load}") if name.startswith("batch_id=")]
+    rows.hint("rebalance", by).write.partitionBy(by).parquet(f"{table}/{load}")
+    new = [name for name in _names(spark, f"{table}/{load}") if name.startswith(f"{by}=")]
     if new:
         kept = [part for part in old if not (replace_batches and part.rsplit("/", 1)[-1] in new)]
         switch(spark, table, version + 1, kept + [f"{load}/{name}" for name in new])

@@ -44,6 +44,7 @@ def test_ties_subsets_particles_and_null_ids(spark):
         (4, "QA4", None),
         (5, "QA5", "?!"),
         (6, "QA6", "abcdefghijklmnopqrst"),
+        (7, "QA7", "time, shipping"),
     ], CAND)
     c24 = spark.createDataFrame([
         (10, "reset password", None, None), (11, "password reset", None, None),
@@ -58,6 +59,7 @@ def test_ties_subsets_particles_and_null_ids(spark):
     assert got[1].matched_question == "reset password" and got[1].similarity == 100.0
     assert got[2].similarity == 90.9
     assert got[6].similarity == 85.0
+    assert (got[7].matched_question, got[7].similarity) == ("shipping time", 100.0)
 
 
 def test_sample_tables_equal_all_pairs(spark):
