@@ -1,6 +1,8 @@
 """Corpus operators on small made-up tables with NULLs, empty texts, repeated rows and copies."""
 
 import base64
+import itertools
+import zlib
 
 import numpy as np
 import pytest
@@ -10,6 +12,8 @@ from qalens.llm import decontamination, mixing, near_duplicates, page_text, qual
 from qalens.llm.attention_model import AttentionModel
 from qalens.llm.words import word_hashes
 
+#: A vocabulary of single bytes.
+BYTES = b"\n".join(base64.b64encode(bytes([i])) + b" %d" % i for i in range(256))
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
 
 
@@ -130,15 +134,14 @@ def test_no_link_is_lost_among_texts_that_share_passages(spark):
 
 
 def test_a_word_that_is_everywhere_is_sent_once_for_each_slice(spark, monkeypatch):
-    size = text_likelihood.SUBWORDS + 2
-    untrained = AttentionModel(size, size - 1, np.ones(size, np.float32))
-    vocabulary = b"\n".join(base64.b64encode(bytes([i])) + b" %d" % i for i in range(256))
-    monkeypatch.setattr(text_likelihood, "train_model", lambda docs, vocabulary: (untrained, {i: i for i in range(256)}))
+    untrained = AttentionModel(258, 257, np.ones(258, np.float32))
+    model = text_likelihood.TextModel(untrained, np.arange(257), np.zeros(257, np.float32))
+    monkeypatch.setattr(text_likelihood, "train_model", lambda docs, vocabulary: model)
     table = spark.createDataFrame([(i, "a " * 3000 + f"b{i}") for i in range(40)] + [(40, None)], "doc_id long, text string").repartition(2)
     sent = []
     add_up = text_likelihood._add_up
     monkeypatch.setattr(text_likelihood, "_add_up", lambda dealt: sent.append(dealt) or add_up(dealt))
-    found = {r.doc_id: r for r in text_likelihood.score_texts(table, vocabulary).collect()}
+    found = {r.doc_id: r for r in text_likelihood.score_texts(table, BYTES).collect()}
     n_train = sum(r.n_tokens for r in found.values() if not r.held_out)
     n_docs = sum(not r.held_out for r in found.values())
     assert len(found) == 41 and found[0].train_tokens == n_train and found[40].n_tokens == 1
@@ -150,3 +153,47 @@ def test_a_word_that_is_everywhere_is_sent_once_for_each_slice(spark, monkeypatc
         assert found[i].base_score == pytest.approx(3000 * log(3000 * (n_docs - (not found[40].held_out))) + log(own) + log(n_docs))
     largest = sent[0].where("bucket is not null").agg(F.max(F.octet_length("words") + F.octet_length("counts"))).first()[0]
     assert largest <= 12 * 42
+
+
+@pytest.fixture(scope="module")
+def letters(spark):
+    """A model of texts made up of the letters a and b, with few c in them."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join("".join(rng.choice(list("ab"), rng.integers(1, 4))) for _ in range(rng.integers(0, 9))) for _ in range(300)]
+    table = spark.createDataFrame([(i, t + " c" * (i % 50 == 0)) for i, t in enumerate(texts)] + [(300, None)], "doc_id long, text string")
+    return text_likelihood.train_model(table.repartition(3), BYTES), table
+
+
+def test_probabilities_of_words_add_up_to_one(letters):
+    model, _ = letters
+    subwords = text_likelihood.Subwords(BYTES)
+    words = [b"".join(w) for n in range(1, 8) for w in itertools.product((b"a", b"b", b"c"), repeat=n)]
+    for before in (b"", b"ab b ", b"bbb " * 20):
+        ids, ends = subwords.of([before + w for w in words])
+        lengths = [len((before + w).split()) + 1 for w in words]
+        at = np.cumsum(lengths)
+        scores = model.word_scores(ids, ends, subwords.begins_word)
+        assert len(scores) == at[-1]
+        end = model.word_scores(*subwords.of([before]), subwords.begins_word)[-1]
+        assert 0.95 < (10.0 ** scores[at - 2]).sum() + 10.0**end < 1.001
+    assert 0.05 < 10.0**end < 0.6
+
+
+def test_counts_cover_every_document(letters, monkeypatch):
+    model, table = letters
+    subwords = text_likelihood.Subwords(BYTES)
+    ids, ends = subwords.of([r.text and r.text.encode() for r in table.collect()])
+    total = {}
+    monkeypatch.setattr(AttentionModel, "take_counts", lambda self, counts: total.update(counts=counts))
+    text_likelihood.learn_from_all(table.repartition(7), BYTES, model)
+    assert np.allclose(total["counts"].sum(axis=1), np.bincount(model.ids[ids], minlength=len(total["counts"])))
+
+
+def test_longer_unspaced_texts_score_lower(spark, letters, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "train_model", lambda docs, vocabulary: letters[0])
+    unseen = (i for i in itertools.count() if zlib.crc32(str(i).encode()) % 10 == 0)
+    rows = [(next(unseen), "\u0e01" * n) for n in (50, 200, 2000, 20_000, 400_000)]
+    found = {r.doc_id: r for r in text_likelihood.score_texts(spark.createDataFrame([*rows, (1, "a")], "doc_id long, text string"), BYTES).collect()}
+    scores = [found[i].score for i, _ in rows]
+    assert all(found[i].held_out for i, _ in rows) and np.isfinite(scores).all()
+    assert all(longer < 2 * shorter for shorter, longer in itertools.pairwise(scores))
