@@ -27,6 +27,8 @@ MAX_REPEATS = 2
 #: The sample of a source may miss its words by this share.
 TOLERANCE = 0.0005
 SEED = 17
+#: What ``mix_sources`` adds to a row.
+NEW_COLUMNS = ("size", "source_size", "target", "copies")
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS, budget: float = BUDGET, most: float = MAX_REPEATS) -> dict[str | None, float]:
@@ -93,6 +95,14 @@ def repeat_rows(mixed: DataFrame, columns: list[str]) -> DataFrame:
     return mixed.select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy")).drop("_copy")
 
 
+def mixed_rows(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them, with all of their own columns and values."""
+    own = {c: f"_own_{c}" for c in docs.columns if c.lower() in NEW_COLUMNS}
+    back = {new: old for old, new in own.items()}
+    renamed = docs.withColumnsRenamed(own)
+    return repeat_rows(mix_sources(renamed), renamed.columns).withColumnsRenamed(back)
+
+
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document the mix takes."""
     mixed = mix_sources(read_table(spark, tables, "documents"))

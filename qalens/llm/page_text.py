@@ -31,8 +31,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SELF_CLOSING = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that never hold main text.
 SIDE_ELEMENTS = frozenset("head title nav footer aside form menu dialog button select option textarea iframe object svg canvas noscript template".split())
-#: Words in a class, id or role that mark a branch as not being main text.
+#: A class, id or role made of these words, and of words for places and parts, marks a branch as not being main text.
 SIDE_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+PART_WORDS = frozenset("area articles bar block bottom box button buttons container form inner item left link links list main outer page panel posts right section site slot small stories top unit wrap wrapper".split())
 MAIN_ELEMENTS = frozenset(("article", "main"))
 #: Branches are judged from so many pages of a site on.
 MIN_PAGES = 5
@@ -51,17 +52,24 @@ TOKEN = re.compile(
 MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 
+def is_side_name(name: str) -> bool:
+    """Whether a name such as ``sidebar-left`` or ``ad``, but not ``social-policy``, names what surrounds the main text."""
+    words = set(re.findall(r"[a-z]{2,}", name))
+    return not words.isdisjoint(SIDE_WORDS) and words <= SIDE_WORDS | PART_WORDS
+
+
 class Branch:
     """An open block element."""
 
     def __init__(self, name: str, attributes: str, parent: Branch | None):
-        words = re.findall(r"[a-z]+", " ".join(MARKS.findall(attributes)).lower()) if attributes else []
+        names = " ".join(mark.strip("\"'") for mark in MARKS.findall(attributes)).lower().split() if attributes else []
+        words = [word for name in names for word in re.findall(r"[a-z]+", name)]
         inside = parent is not None and parent.main
         self.name = name
         self.path = f"{parent.path if parent else ''}/{'.'.join([name, *words])}"
         self.main = inside or name in MAIN_ELEMENTS
         self.side = (
-            (parent is not None and parent.side) or name in SIDE_ELEMENTS or (name == "header" and not inside) or not SIDE_WORDS.isdisjoint(words)
+            (parent is not None and parent.side) or name in SIDE_ELEMENTS or (name == "header" and not inside) or any(map(is_side_name, names))
         )
 
 

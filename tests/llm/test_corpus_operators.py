@@ -197,3 +197,18 @@ def test_longer_unspaced_texts_score_lower(spark, letters, monkeypatch):
     scores = [found[i].score for i, _ in rows]
     assert all(found[i].held_out for i, _ in rows) and np.isfinite(scores).all()
     assert all(longer < 2 * shorter for shorter, longer in itertools.pairwise(scores))
+
+
+def test_mixed_rows_keep_columns_with_clashing_names(docs):
+    rows = docs.withColumns({"copies": F.col("doc_id"), "Target": F.lit("own")})
+    mixed = mixing.mixed_rows(rows)
+    assert mixed.columns == rows.columns and mixed.count() > 0
+    assert {tuple(r) for r in mixed.collect()} <= {tuple(r) for r in rows.collect()}
+
+
+def test_names_of_sections_and_of_what_surrounds_them(spark):
+    page = (
+        '<article><section id="related-work"><p>Made up work</p></section><div class="social-policy">Made up policy</div>'
+        '<div class="share-buttons big">Share</div><div class=\'text sidebar-left\'>Left</div><div id=ad-2>Buy</div></article>')
+    found = page_text.extract_text(spark.createDataFrame([(1, "http://h.example/", page)], "page_id long, url string, html string"))
+    assert found.first().text == "Made up work\n\nMade up policy"
