@@ -26,7 +26,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -
 
 def mix_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeat and leave out documents so that every source comes near its share."""
-    return mixing.repeat_rows(mixing.mix_sources(docs), docs.columns)
+    return mixing.mixed_rows(docs)
 
 
 def shard_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
