@@ -27,9 +27,8 @@ WINDOW = 24
 #: Directions of the latent space, and further ones that only serve its search.
 RANK, EXTRA = 64, 8
 POWER_STEPS = 2
-#: The directions are fitted on the benchmark and on windows of about so many documents.
-FIT_DOCS = 4000
-FIT_TASKS = 8
+#: Windows that are multiplied at once.
+WINDOWS_AT_ONCE = 4096
 #: Least cosine of a candidate.
 COSINE = 0.35
 #: Share of an item's words that a document must hold in order, and of those in its answer.
@@ -62,20 +61,33 @@ def places(vocabulary: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == words, at, len(vocabulary))
 
 
-def inverse_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """Weight of each word of the vocabulary, from its frequency in all documents."""
+def located_words(docs: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Where the vocabulary's words stand in ``docs``, a row for each slice of documents.
+
+    ``places`` has the place in the vocabulary of each of its words, ``sizes`` how many of them each window of
+    WINDOW words has (windows here don't overlap), and ``held`` how many documents hold each word.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    size = len(vocabulary)
+    size, kind = len(vocabulary), np.min_scalar_type(len(vocabulary))
+
+    def locate(batch: pa.RecordBatch) -> dict:
+        held, found, sizes = np.zeros(size, np.int64), [], []
+        for text in batch["text"].to_pylist():
+            at = places(shared.value, word_hashes((text or b"").lower()))
+            known = np.flatnonzero(at < size)
+            found.append(at[known].astype(kind))
+            sizes.append(np.bincount(known // WINDOW).astype(np.uint8))
+            held[np.unique(found[-1])] += 1
+        sizes = np.concatenate(sizes)
+        return {"places": [np.concatenate(found).tobytes()], "sizes": [sizes.tobytes()], "held": [held.tobytes()]}
+
+    return map_slices(docs.select("text"), locate, "places binary, sizes binary, held binary")
 
-    def count(batch: pa.RecordBatch) -> dict:
-        found = np.concatenate([np.unique(places(shared.value, word_hashes((t or b"").lower()))) for t in batch["text"].to_pylist()])
-        n = np.bincount(found, minlength=size + 1)
-        return {"place": np.flatnonzero(n), "n": n[np.flatnonzero(n)]}
 
-    counted = map_slices(docs.select("text"), count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    frequency = np.zeros(size + 1)
-    frequency[counted["place"].to_numpy()] = counted["n"].to_numpy()
-    return word_weights(frequency, docs.count())
+def inverse_frequencies(located: DataFrame, size: int, n_docs: int) -> np.ndarray:
+    """Weight of each of the vocabulary's ``size`` words, from its frequency in all documents."""
+    held = located.select("held").rdd.treeAggregate(0, lambda total, row: total + np.frombuffer(row.held, np.int64), np.add)
+    return word_weights(np.append(np.zeros(size) + held, 0), n_docs)
 
 
 def word_weights(frequency: np.ndarray, n_docs: int) -> np.ndarray:
@@ -110,42 +122,53 @@ def _project(at: np.ndarray, starts: np.ndarray, ends: np.ndarray, weighted: np.
     return rows.sum(axis=1)
 
 
-def latent_directions(docs: DataFrame, items: Items, idf: np.ndarray) -> np.ndarray:
-    """Main directions of the TF-IDF windows, a column each, by subspace iteration.
+def window_products(at: np.ndarray, sizes: np.ndarray, weighted: np.ndarray) -> np.ndarray:
+    """The windows' vectors times ``weighted``, then times the windows' transpose.
 
-    Every step multiplies a thin matrix by all windows' vectors and their transpose; tasks return
-    their sum, of the benchmark's vocabulary by RANK + EXTRA numbers.
+    ``at`` has the windows' words, one window after the other, and ``sizes`` how many each has.
     """
-    size, width = len(items.vocabulary), RANK + EXTRA
-    n_docs = max(1, docs.count())
-    chosen = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (1 << 20) * min(1.0, FIT_DOCS / n_docs))
-    chosen = materialize(chosen.repartition(FIT_TASKS))
+    out = np.zeros(weighted.shape)
+    sizes = sizes.astype(np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    first, sums = (np.cumsum(sizes) - sizes)[order], np.zeros((len(sizes), weighted.shape[1]), np.float32)
+    for i in range(0, len(sizes), WINDOWS_AT_ONCE):
+        longest_first = -sizes[order[i : i + WINDOWS_AT_ONCE]]
+        for k in range(-longest_first[0]):
+            end = i + np.searchsorted(longest_first, -k)
+            sums[i:end] += weighted[at[first[i:end] + k]]
+    window = np.empty_like(order)
+    window[order] = np.arange(len(order))
+    window = np.repeat(window, sizes)[np.argsort(at, kind="stable")]
+    ends = np.cumsum(np.bincount(at, minlength=len(weighted)))
+    for word in np.flatnonzero(np.diff(ends, prepend=0)).tolist():
+        out[word] = sums[window[ends[word - 1] if word else 0 : ends[word]]].sum(axis=0)
+    return out
 
-    def times(texts: list[np.ndarray], basis: np.ndarray) -> np.ndarray:
-        out = np.zeros(basis.shape, np.float32)  # a small vocabulary has fewer directions
-        weighted = basis * idf[:, None]
-        for words in texts:
-            at = places(items.vocabulary, words)
-            if len(at):
-                starts = np.arange(0, len(at), WINDOW)
-                sums = np.add.reduceat(weighted[at], starts)
-                np.add.at(out, at, np.repeat(sums, np.diff([*starts, len(at)]), axis=0))
-        return out * idf[:, None]
+
+def latent_directions(located: DataFrame, items: Items, idf: np.ndarray) -> np.ndarray:
+    """Main directions of the TF-IDF windows of all documents and items, a column each, by subspace iteration.
+
+    Every step multiplies a thin matrix by all windows' vectors and their transpose; tasks add up
+    their sums, of the benchmark's vocabulary by RANK + EXTRA numbers.
+    """
+    size, width = len(items.vocabulary), RANK + EXTRA
+    kind = np.min_scalar_type(size)
+    own = np.concatenate([places(items.vocabulary, words) for words in items.words])
+    own_sizes = np.concatenate([np.bincount(np.arange(len(words)) // WINDOW) for words in items.words])
 
     basis = np.random.default_rng(7).standard_normal((size + 1, width)).astype(np.float32)
     for _ in range(POWER_STEPS + 1):
-        shared = docs.sparkSession.sparkContext.broadcast(basis)
+        weighted = basis * idf[:, None]
+        shared = located.sparkSession.sparkContext.broadcast(weighted)
 
-        def step(batch: pa.RecordBatch) -> dict:
-            part = times([word_hashes((t or b"").lower()) for t in batch["text"].to_pylist()], shared.value)
-            return {"part": [part.tobytes()]}
+        def add(total, row):
+            return total + window_products(np.frombuffer(row.places, kind), np.frombuffer(row.sizes, np.uint8), shared.value)
 
-        total = times(items.words, basis)
-        for row in map_slices(chosen, step, "part binary").toLocalIterator():
-            total += np.frombuffer(row.part, np.float32).reshape(total.shape)
-        basis = np.linalg.qr(total)[0].astype(np.float32)
+        total = window_products(own, own_sizes, weighted) + located.select("places", "sizes").rdd.treeAggregate(0, add, np.add)
+        total *= idf[:, None]
+        basis = np.linalg.qr(total)[0].astype(np.float32)  # a small vocabulary has fewer directions
     _, _, rotation = np.linalg.svd(total.T @ basis)
-    return (basis @ rotation.T)[:, :RANK]
+    return (basis @ rotation.T)[:, :RANK].astype(np.float32)
 
 
 def common_length(a: dict[int, int], n: int, b: list[int]) -> int:
@@ -262,8 +285,9 @@ def fit_searcher(docs: DataFrame, benchmark: DataFrame):
     items = benchmark_items(benchmark)
     if not items.ids:
         return None
-    idf = inverse_frequencies(docs, items.vocabulary)
-    return docs.sparkSession.sparkContext.broadcast((items, idf, latent_directions(docs, items, idf)))
+    located = materialize(located_words(docs, items.vocabulary))
+    idf = inverse_frequencies(located, len(items.vocabulary), docs.count())
+    return docs.sparkSession.sparkContext.broadcast((items, idf, latent_directions(located, items, idf)))
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -82,6 +82,20 @@ def test_benchmark_passages_are_found_however_common(spark):
         assert found == {(1, 2), *((i, 1) for i in range(0, n, 3))}
 
 
+def test_latent_directions_come_from_all_documents(spark):
+    texts = [" ".join(f"v{x}" for x in np.random.default_rng(i).integers(0, 8, 30)) for i in range(6000)]
+    docs = spark.createDataFrame([(text,) for text in texts] + [(None,), ("",)], "text string")
+    items = decontamination.Items([1], [word_hashes(b"v0 v1 v2 v3 v4 v5")], np.unique(word_hashes(b"v0 v1 v2 v3 v4 v5")))
+    located = decontamination.located_words(docs, items.vocabulary)
+    idf = decontamination.inverse_frequencies(located, 6, docs.count())
+    assert idf[:6] == pytest.approx([np.log1p(6003 / (sum(word in word_hashes(t.encode()) for t in texts) + 1)) for word in items.vocabulary])
+    windows = [np.bincount(decontamination.places(items.vocabulary, w), minlength=7) * idf for t in texts for w in np.split(word_hashes(t.encode()), [24])]
+    windows.append(np.bincount(decontamination.places(items.vocabulary, items.words[0]), minlength=7) * idf)
+    exact = np.linalg.svd(np.array(windows), full_matrices=False)[2][:6]
+    found = decontamination.latent_directions(located, items, idf)[:, :6].T
+    assert np.abs((found * exact).sum(axis=1)) == pytest.approx(np.ones(6), abs=1e-4)
+
+
 def test_urls_follow_the_longest_rule(spark):
     urls = ["http://A.example.net/en/x", "http://b.net/", "x://example.com/de/1", "no url", None, "http://adult-x.org/a", "http://m.org/fr/?q", "http://notexample.com/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
