@@ -184,3 +184,14 @@ def test_jvm_prefilter_keeps_every_pair_that_reaches_the_threshold(spark):
         missed = df.where((F.col("exact") >= t) & ~fuzzy.may_reach(t)).count()
         assert missed == 0
         assert df.where(fuzzy.may_reach(t)).count() < len(pairs)
+
+
+def test_approximate_search_compares_no_more_pairs_than_the_exact_one(spark):
+    rng = random.Random(3)
+    known = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(200)]
+    questions = [" ".join(sorted(rng.sample(known, 7))) for _ in range(1200)]  # made up, of few letters
+    near = [q.replace("a", "e", 1) for q in questions[:100]]
+    targets, corpus = (spark.createDataFrame([(q, len(q)) for q in texts], "j string, L int") for texts in (near, questions))
+    exact, approximate = ({tuple(r) for r in fuzzy.candidate_pairs(targets, corpus, 85.0, kind).collect()} for kind in (True, False))
+    assert approximate <= exact
+    assert len({*zip(near, questions)} & approximate) >= 0.95 * len({*zip(near, questions)} & exact) > 0
