@@ -346,11 +346,19 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     Of repeated rows one stays. Rows without a ``doc_id`` can't be named by a component, so only
     equal texts are dropped among them.
     """
-    kept = link_similar(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    def stored(rows: DataFrame, label: str) -> DataFrame:  # as a table its size is known, so that texts needn't move if it is small
+        path = fresh_path(docs.sparkSession, label)
+        rows.write.parquet(path)
+        return docs.sparkSession.read.parquet(path)
+
+    kept = stored(link_similar(docs).where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct(), "kept")
     named = docs.where("doc_id is not null").join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
     rows = named.unionByName(docs.where("doc_id is null")).withColumn("_text", F.xxhash64("text"))
-    first = F.row_number().over(Window.partitionBy("doc_id", "_text").orderBy("_text"))
-    return rows.withColumn("_copy", first).where("_copy = 1").drop("_copy", "_text")
+    counts = rows.groupBy(F.col("doc_id").alias("_id"), F.col("_text").alias("_same")).count()
+    repeated = stored(counts.where("count > 1").select("_id", "_same"), "repeated")
+    is_repeated = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_same"))
+    once = rows.join(repeated, is_repeated, "left_anti")
+    return once.unionByName(rows.join(repeated, is_repeated, "left_semi").dropDuplicates(["doc_id", "_text"])).drop("_text")
 
 
 def document_components(spark: SparkSession, tables: str) -> DataFrame:

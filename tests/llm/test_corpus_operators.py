@@ -43,6 +43,16 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert all(component[i] == i for i in range(20))
 
 
+def test_one_of_each_group_is_kept_without_sorting_all_texts(spark, docs, capsys):
+    unnamed = docs.where("doc_id is null")
+    kept = near_duplicates.keep_one_of_each_group(docs.unionByName(unnamed).unionByName(docs.where("doc_id = 7")))
+    assert kept.columns == docs.columns
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == [-1, *range(20), 32, 33, 34]
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "SortMergeJoin" not in plan and "Window" not in plan
+
+
 def test_shards_are_even_and_slots_gapless(docs):
     rows = sharding.shard_documents(docs, 4).groupBy("shard").agg(F.sum("size").alias("b"), F.count("*").alias("n"), F.max("slot").alias("m"), F.countDistinct("slot").alias("d")).collect()
     largest = max(r.size for r in docs.select((F.octet_length(F.coalesce("text", F.lit(""))) + 16).alias("size")).collect())
